@@ -46,7 +46,12 @@ def adjacency(edges: DataFrame) -> DataFrame:
     ``targets`` is sorted by code points with one entry per edge. Repeats are
     counted before grouping, so the collected list holds distinct targets.
     """
-    pairs = edge_multiplicity(edges).groupBy("src").agg(
+    return adjacency_from_counts(edge_multiplicity(edges))
+
+
+def adjacency_from_counts(mult: DataFrame) -> DataFrame:
+    """``adjacency`` from distinct edges with multiplicity (``src, dst, m``)."""
+    pairs = mult.groupBy("src").agg(
         F.sort_array(F.collect_list(F.struct("dst", F.col("m").cast("int").alias("m")))).alias("p")
     )
     targets = F.flatten(F.transform("p", lambda x: F.array_repeat(x["dst"], x["m"])))
@@ -117,7 +122,11 @@ class Links:
 
 def prepare_links(edges: DataFrame, chunk: int = SENDER_CHUNK, materialize: bool = True) -> Links:
     """Build the link table once, partitioned for the per-round join."""
-    mult = edge_multiplicity(edges)
+    return prepare_counted_links(edge_multiplicity(edges), chunk, materialize)
+
+
+def prepare_counted_links(mult: DataFrame, chunk: int = SENDER_CHUNK, materialize: bool = True) -> Links:
+    """``prepare_links`` from distinct edges with multiplicity (``src, dst, m``)."""
     senders = mult.groupBy("src").agg(
         F.sum("m").alias("out_degree"), F.count("*").alias("n_targets")
     ).select("src", "out_degree", F.ceil(F.col("n_targets") / chunk).cast("int").alias("n_salt"))

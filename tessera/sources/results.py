@@ -42,7 +42,8 @@ def read_results(spark: SparkSession, path: str | list[str], schema: T.StructTyp
     Each line is split at tabs; field i becomes column i of ``schema``, cast
     with ``try_cast`` so a malformed value is NULL. Hidden files such as
     ``_SUCCESS`` are skipped. The last column takes the rest of the line when
-    there are more fields than columns.
+    there are more fields than columns. An empty field reads as NULL (an empty
+    array for array columns), mirroring how ``write_results`` writes them.
     """
     if isinstance(schema, str):
         schema = T._parse_datatype_string(schema)
@@ -53,15 +54,25 @@ def read_results(spark: SparkSession, path: str | list[str], schema: T.StructTyp
     for i, field in enumerate(schema.fields):
         raw = F.get(parts, i)
         if isinstance(field.dataType, T.ArrayType):
-            value = F.split(raw, ",").try_cast(field.dataType)
+            value = F.when(raw == "", F.array().cast(field.dataType)).otherwise(
+                F.split(raw, ",").try_cast(field.dataType)
+            )
         elif isinstance(field.dataType, T.StringType):
-            value = raw
+            value = F.nullif(raw, F.lit(""))
         else:
             value = raw.try_cast(field.dataType)
         cols.append(value.alias(field.name))
     return spark.read.text(paths).select(*cols)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a finished write (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))
+
+
 def read_result_folders(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Several saved folders as one table: ``source, key, value``.
 
