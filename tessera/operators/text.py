@@ -71,7 +71,9 @@ def tfidf(docs: DataFrame, n_docs: Column | int) -> DataFrame:
     return tfidf_from_counts(term_counts(docs), n_docs)
 
 
-SCORE_ORDER = [F.desc("tfidf"), F.asc("term"), F.asc("doc_id")]
+def score_order() -> list[Column]:
+    """Score descending, then term, then document id (code points)."""
+    return [F.desc("tfidf"), F.asc("term"), F.asc("doc_id")]
 
 
 def rank_terms(scores: DataFrame, limit: int | None = None) -> DataFrame:
@@ -80,8 +82,8 @@ def rank_terms(scores: DataFrame, limit: int | None = None) -> DataFrame:
     Ties on the score are broken by term, then document id.
     """
     if limit is not None:
-        return top_k(scores, SCORE_ORDER, limit)
-    return with_position(scores, SCORE_ORDER)
+        return top_k(scores, score_order(), limit)
+    return with_position(scores, score_order())
 
 
 def top_terms_per_doc(scores: DataFrame, k: int = 10) -> DataFrame:

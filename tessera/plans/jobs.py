@@ -69,7 +69,7 @@ def finish_tfidf(spark: SparkSession, out_dir: str, n_docs: Column | int | None
             idf = _stage(spark, idf_rows, f"{out_dir}/idf", IDF_SCHEMA)
         write_results(text.score_terms(tf, idf.select("term", "idf")), f"{out_dir}/scores")
     scores = read_results(spark, f"{out_dir}/scores", SCORES_SCHEMA)
-    return _stage(spark, with_position(scores, text.SCORE_ORDER), f"{out_dir}/sorted", SORTED_SCHEMA)
+    return _stage(spark, with_position(scores, text.score_order()), f"{out_dir}/sorted", SORTED_SCHEMA)
 
 
 def _n(n_docs):
