@@ -15,8 +15,9 @@ The loop runs over a flat link table built once: one row per distinct
 (src, dst) with its weight ``multiplicity / out_degree``. A sender with very
 many targets is split into several salt buckets so no task holds all of its
 links; its rank row is repeated once per bucket. The link table is
-checkpointed hash-partitioned on (src, salt), so rounds never reshuffle it;
-each round's ranks are checkpointed (or written) to cut lineage.
+checkpointed once, then cached hash-partitioned on (src, salt), so rounds
+never reshuffle it; each round's ranks are checkpointed (or written) to cut
+lineage.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -119,6 +121,10 @@ class Links:
     links: DataFrame
     fanout: DataFrame
 
+    def release(self) -> None:
+        """Drop the cached link table once the rounds are stored."""
+        self.links.unpersist()
+
 
 def prepare_links(edges: DataFrame, chunk: int = SENDER_CHUNK, materialize: bool = True) -> Links:
     """Build the link table once, partitioned for the per-round join."""
@@ -137,14 +143,41 @@ def prepare_counted_links(mult: DataFrame, chunk: int = SENDER_CHUNK, materializ
         .alias("salt"),
         "dst",
         (F.col("m") / F.col("out_degree")).alias("weight"),
-    ).repartition("src", "salt")
+    )
     fanout = senders.filter(F.col("n_salt") > 1).select(F.col("src").alias("node"), "n_salt")
     if materialize:
+        # Written reliably once; a lost cached partition is rebuilt from these
+        # files, not from the edge scan.
         links = links.checkpoint(eager=True)
         fanout = fanout.checkpoint(eager=True)
+    links = _cache_partitioned(links, ["src", "salt"])
     return Links(links, fanout)
 
 
+_KEEP_CACHED_PARTITIONING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
+
+def _cache_partitioned(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Cache ``df`` hash-partitioned on ``keys``, keeping that partitioning visible.
+
+    Adaptive execution may otherwise re-plan the cached table's partitions, and
+    joins against it would then shuffle it again every round. The setting is
+    changed only while the cache is built.
+    """
+    spark = df.sparkSession
+    previous = spark.conf.get(_KEEP_CACHED_PARTITIONING, None)
+    spark.conf.set(_KEEP_CACHED_PARTITIONING, "false")
+    try:
+        cached = df.repartition(*keys).persist(StorageLevel.MEMORY_AND_DISK)
+        cached.count()
+    finally:
+        if previous is None:
+            spark.conf.unset(_KEEP_CACHED_PARTITIONING)
+        else:
+            spark.conf.set(_KEEP_CACHED_PARTITIONING, previous)
+    return cached
+
+
 def pagerank_step(prepared: Links, ranks: DataFrame, damping: float = 0.85) -> DataFrame:
     """One round: the ranks of round k from those of round k-1 (``node, rank``)."""
     spread = ranks.join(F.broadcast(prepared.fanout), "node", "left").select(
@@ -152,7 +185,9 @@ def pagerank_step(prepared: Links, ranks: DataFrame, damping: float = 0.85) -> D
         F.explode(F.sequence(F.lit(0), F.coalesce("n_salt", F.lit(1)) - 1)).alias("salt"),
         "rank",
     )
-    shares = spread.join(prepared.links, ["src", "salt"]).select(
+    # The link table is already hash-partitioned on (src, salt): only the rank
+    # rows move, instead of broadcasting every link each round.
+    shares = spread.join(prepared.links.hint("shuffle_hash"), ["src", "salt"]).select(
         "dst", (F.col("rank") * F.col("weight")).alias("share")
     )
     return update_ranks(shares, damping)
@@ -212,6 +247,7 @@ def pagerank(edges: DataFrame, iterations: int = 30, damping: float = 0.85) -> D
     """Ranks after ``iterations`` rounds: ``node, rank`` (ranked nodes only)."""
     prepared = prepare_links(edges)
     _, ranks, _ = run_pagerank(prepared, checkpoint_store(0, initial_ranks(edges)), iterations, damping)
+    prepared.release()
     return ranks
 
 
@@ -220,6 +256,7 @@ def pagerank_history(edges: DataFrame, iterations: int = 30, damping: float = 0.
     prepared = prepare_links(edges)
     r0 = checkpoint_store(0, initial_ranks(edges))
     _, _, rounds = run_pagerank(prepared, r0, iterations, damping)
+    prepared.release()
     out = r0.select(F.lit(0).alias("iteration"), "node", "rank")
     for i, r in enumerate(rounds, start=1):
         out = out.unionByName(r.select(F.lit(i).alias("iteration"), "node", "rank"))
@@ -238,6 +275,7 @@ def pagerank_converged(edges: DataFrame, epsilon: float = 1e-6, max_rounds: int
         return n_now == 0 or (unmatched == 0 and max_diff <= epsilon)
 
     k, ranks, _ = run_pagerank(prepared, checkpoint_store(0, initial_ranks(edges)), max_rounds, damping, stop=stop)
+    prepared.release()
     return ranks.select("node", "rank", F.lit(k).cast("int").alias("rounds"))
 
 
@@ -260,6 +298,7 @@ def pagerank_bounded(edges: DataFrame, iterations: int = 30, damping: float = 0.
         return k >= 1 and unmatched == 0 and l1 * damping / base / base <= rel_error / 2
 
     _, ranks, _ = run_pagerank(prepared, checkpoint_store(0, initial_ranks(edges)), iterations, damping, stop=stop)
+    prepared.release()
     return ranks
 
 

@@ -135,6 +135,7 @@ def continue_pagerank(
             return _stage(spark, df, _round_dir(out_dir, k), RANKS_SCHEMA)
 
         _, ranks, _ = graph.run_pagerank(prepared, ranks, iterations, damping, start=start, store=store)
+        prepared.release()
     return _stage(spark, graph.rank_nodes(ranks), f"{out_dir}/sorted", RANKS_SCHEMA + ", position bigint")
 
 
