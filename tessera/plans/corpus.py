@@ -202,3 +202,10 @@ WITH q AS (SELECT DISTINCT lower(unnest(regexp_extract_all('{DEFAULT_QUERY}', '[
            FROM ({TFIDF_SCORES_SQL}) JOIN q USING (term) GROUP BY doc_id)
 SELECT doc_id, score, matched, row_number() OVER (ORDER BY score DESC, doc_id) AS position FROM s
 """
+
+
+def document_clusters(spark: SparkSession, tables_dir: str, k: int = 8, iterations: int = 10) -> DataFrame:
+    """``doc_id, cluster, similarity``: topical clusters from TF-IDF vectors (spherical k-means)."""
+    from tessera.operators.clustering import kmeans
+
+    return kmeans(tfidf_scores(spark, tables_dir), k, iterations)
