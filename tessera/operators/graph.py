@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 
 # Distinct targets per salt bucket of one sender.
 SENDER_CHUNK = 100_000
+# Rounds between lineage cuts when only the final ranks are kept.
+STORE_EVERY = 3
 
 
 def _base(damping: float) -> float:
@@ -120,6 +122,7 @@ class Links:
 
     links: DataFrame
     fanout: DataFrame
+    split_senders: int = -1
 
     def release(self) -> None:
         """Drop the cached link table once the rounds are stored."""
@@ -151,7 +154,9 @@ def prepare_counted_links(mult: DataFrame, chunk: int = SENDER_CHUNK, materializ
         links = links.checkpoint(eager=True)
         fanout = fanout.checkpoint(eager=True)
     links = _cache_partitioned(links, ["src", "salt"])
-    return Links(links, fanout)
+    # At most |E| / chunk rows: counting the checkpointed table is cheap.
+    split = fanout.count() if materialize else -1
+    return Links(links, fanout, split)
 
 
 _KEEP_CACHED_PARTITIONING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
@@ -180,11 +185,16 @@ def _cache_partitioned(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def pagerank_step(prepared: Links, ranks: DataFrame, damping: float = 0.85) -> DataFrame:
     """One round: the ranks of round k from those of round k-1 (``node, rank``)."""
-    spread = ranks.join(F.broadcast(prepared.fanout), "node", "left").select(
-        F.col("node").alias("src"),
-        F.explode(F.sequence(F.lit(0), F.coalesce("n_salt", F.lit(1)) - 1)).alias("salt"),
-        "rank",
-    )
+    if prepared.split_senders == 0:
+        spread = ranks.select(F.col("node").alias("src"), F.lit(0).alias("salt"), "rank")
+    else:
+        # One row per (node, salt): hot senders' ranks go to each of their buckets.
+        # The fanout table has at most |E| / SENDER_CHUNK rows.
+        spread = ranks.join(F.broadcast(prepared.fanout), "node", "left").select(
+            F.col("node").alias("src"),
+            F.explode(F.sequence(F.lit(0), F.coalesce("n_salt", F.lit(1)) - 1)).alias("salt"),
+            "rank",
+        )
     # The link table is already hash-partitioned on (src, salt): only the rank
     # rows move, instead of broadcasting every link each round.
     shares = spread.join(prepared.links.hint("shuffle_hash"), ["src", "salt"]).select(
@@ -206,12 +216,15 @@ def run_pagerank(
     start: int = 0,
     store: Callable[[int, DataFrame], DataFrame] = checkpoint_store,
     stop: Callable[[int, DataFrame, DataFrame], bool] | None = None,
+    store_every: int = 1,
 ) -> tuple[int, DataFrame, list[DataFrame]]:
     """Run rounds ``start + 1`` to ``iterations`` from the ranks of round ``start``.
 
-    ``store(k, ranks)`` materializes round k and returns the stored table;
-    ``stop(k, previous, current)`` may end the run early. Returns the last
-    round number, its ranks and the stored ranks of every round run.
+    ``store(k, ranks)`` materializes round k and returns the stored table; it
+    runs every ``store_every`` rounds and for the last round, and the rounds in
+    between stay part of the lazy plan. ``stop(k, previous, current)`` may end
+    the run early (it needs ``store_every=1``). Returns the last round number,
+    its ranks and the ranks of every round run.
     The Python driver only counts rounds; ranks stay on the executors.
     """
     history = []
@@ -219,7 +232,9 @@ def run_pagerank(
     k = start
     while k < iterations:
         k += 1
-        nxt = store(k, pagerank_step(prepared, current, damping))
+        nxt = pagerank_step(prepared, current, damping)
+        if k % store_every == 0 or k == iterations:
+            nxt = store(k, nxt)
         history.append(nxt)
         done = stop is not None and stop(k, current, nxt)
         current = nxt
@@ -246,7 +261,8 @@ def compare_rounds(previous: DataFrame, current: DataFrame) -> tuple[int, float,
 def pagerank(edges: DataFrame, iterations: int = 30, damping: float = 0.85) -> DataFrame:
     """Ranks after ``iterations`` rounds: ``node, rank`` (ranked nodes only)."""
     prepared = prepare_links(edges)
-    _, ranks, _ = run_pagerank(prepared, checkpoint_store(0, initial_ranks(edges)), iterations, damping)
+    r0 = checkpoint_store(0, initial_ranks(edges))
+    _, ranks, _ = run_pagerank(prepared, r0, iterations, damping, store_every=STORE_EVERY)
     prepared.release()
     return ranks
 

@@ -181,3 +181,20 @@ WITH e AS ({EDGES_SQL}), deg AS (SELECT src, count(*) AS d FROM e GROUP BY src)
 SELECT e.src, e.dst, r.rank / deg.d AS share
 FROM e JOIN deg USING (src) JOIN ({ONE_ROUND_SQL}) r ON r.node = e.src
 """
+_HISTORY_100_SQL = RANK_HISTORY_SQL.replace(f"WHERE r.iteration < {ITERATIONS}", "WHERE r.iteration < 100")
+PAGERANK_CONVERGED_SQL = f"""
+WITH h AS ({_HISTORY_100_SQL}),
+k AS (SELECT range AS iteration FROM range(1, 101)),
+cmp AS (
+  SELECT k.iteration,
+    (SELECT count(*) FROM h WHERE h.iteration = k.iteration) AS n_now,
+    (SELECT count(*) FROM (SELECT node FROM h WHERE iteration = k.iteration) a
+       FULL JOIN (SELECT node FROM h WHERE iteration = k.iteration - 1) b USING (node)
+       WHERE a.node IS NULL OR b.node IS NULL) AS unmatched,
+    (SELECT max(abs(a.rank - b.rank)) FROM h a JOIN h b ON a.node = b.node
+       WHERE a.iteration = k.iteration AND b.iteration = k.iteration - 1) AS max_diff
+  FROM k),
+stop AS (SELECT coalesce(min(iteration), 100) AS rounds FROM cmp
+         WHERE n_now = 0 OR (unmatched = 0 AND max_diff <= 1e-6))
+SELECT node, rank, CAST(rounds AS INTEGER) AS rounds FROM h, stop WHERE h.iteration = stop.rounds
+"""
