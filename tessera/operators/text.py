@@ -25,8 +25,14 @@ def tokenize(docs: DataFrame) -> DataFrame:
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """Occurrences of each term in each document: ``doc_id, term, n``."""
-    return tokenize(docs).groupBy("doc_id", "term").agg(F.count("*").alias("n"))
+    """Occurrences of each term in each document: ``doc_id, term, n``.
+
+    The explicit non-null filters match what joins on these keys infer, so
+    every use of the counts in one plan has the same shape and Spark reuses a
+    single shuffle instead of tokenizing the corpus once per use.
+    """
+    tokens = tokenize(docs).filter(F.col("doc_id").isNotNull() & F.col("term").isNotNull())
+    return tokens.groupBy("doc_id", "term").agg(F.count("*").alias("n"))
 
 
 def doc_lengths(counts: DataFrame) -> DataFrame:
@@ -36,7 +42,8 @@ def doc_lengths(counts: DataFrame) -> DataFrame:
 
 def doc_frequency(counts: DataFrame) -> DataFrame:
     """Documents containing each term: ``term, df``."""
-    return counts.groupBy("term").agg(F.count("*").alias("df"))
+    # count_if keeps n referenced, so this branch shares the counting shuffle.
+    return counts.groupBy("term").agg(F.count_if(F.col("n") > 0).alias("df"))
 
 
 def _n(n_docs: Column | int) -> Column:
