@@ -2,8 +2,9 @@
 
 Each stage is written to its own folder and read back before the next stage
 uses it. That cuts lineage, survives executor loss, and lets a stopped run
-resume from the last complete stage (a folder with its ``_SUCCESS`` marker).
-Writing a folder replaces only that folder.
+resume from the last complete stage. A stage folder holds attempts
+(``attempt=<id>``); an attempt is complete once its ``_SUCCESS`` marker is
+written. A resumed run adds new attempts and never deletes earlier output.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from tessera.plans.storage import scratch_path
 from tessera.plans.tables import table
 from tessera.sources.corpus import corpus_scan, corpus_size, documents
 from tessera.sources.edges import parse_edges
-from tessera.sources.results import is_complete, read_results, write_results
+from tessera.sources.results import complete_attempt, read_results, write_results, write_stage
 from tessera.sources.trees import parse_trees
 
 COUNTS_SCHEMA = "doc_id string, term string, n bigint"
@@ -30,11 +31,28 @@ RANKS_SCHEMA = "node string, rank double"
 EDGE_COUNTS_SCHEMA = "src string, dst string, m bigint"
 
 
-def _stage(spark: SparkSession, df: DataFrame, path: str, schema: str) -> DataFrame:
-    write_results(df, path)
+def _stage(spark: SparkSession, df: DataFrame, stage_dir: str, schema: str) -> DataFrame:
+    """Write ``df`` as a new attempt of ``stage_dir`` and read it back."""
+    return read_results(spark, write_stage(df, stage_dir), schema)
+
+
+def _done(spark: SparkSession, stage_dir: str) -> bool:
+    return complete_attempt(spark, stage_dir) is not None
+
+
+def read_stage(spark: SparkSession, stage_dir: str, schema: str) -> DataFrame:
+    """The rows of a complete attempt of ``stage_dir``."""
+    path = complete_attempt(spark, stage_dir)
+    if path is None:
+        raise FileNotFoundError(f"no complete attempt under {stage_dir}")
     return read_results(spark, path, schema)
 
 
+def _report(spark: SparkSession, df: DataFrame, out_dir: str, schema: str) -> DataFrame:
+    write_results(df, out_dir)
+    return read_results(spark, out_dir, schema)
+
+
 # ---------------------------------------------------------------- TF-IDF
 
 
@@ -51,24 +69,24 @@ def finish_tfidf(spark: SparkSession, out_dir: str, n_docs: Column | int | None
     by score, then term, then document, with ``position``). N is the number of
     rows of the saved ``docs`` stage unless given.
     """
-    if is_complete(spark, f"{out_dir}/sorted"):
-        return read_results(spark, f"{out_dir}/sorted", SORTED_SCHEMA)
-    if not is_complete(spark, f"{out_dir}/scores"):
+    if _done(spark, f"{out_dir}/sorted"):
+        return read_stage(spark, f"{out_dir}/sorted", SORTED_SCHEMA)
+    if not _done(spark, f"{out_dir}/scores"):
         if n_docs is None:
-            n_docs = read_results(spark, f"{out_dir}/docs", "doc_id string").agg(F.count("*")).scalar()
-        counts = read_results(spark, f"{out_dir}/counts", COUNTS_SCHEMA)
-        if is_complete(spark, f"{out_dir}/tf"):
-            tf = read_results(spark, f"{out_dir}/tf", TF_SCHEMA)
+            n_docs = read_stage(spark, f"{out_dir}/docs", "doc_id string").agg(F.count("*")).scalar()
+        counts = read_stage(spark, f"{out_dir}/counts", COUNTS_SCHEMA)
+        if _done(spark, f"{out_dir}/tf"):
+            tf = read_stage(spark, f"{out_dir}/tf", TF_SCHEMA)
         else:
             tf = _stage(spark, text.term_frequency(counts), f"{out_dir}/tf", TF_SCHEMA)
-        if is_complete(spark, f"{out_dir}/idf"):
-            idf = read_results(spark, f"{out_dir}/idf", IDF_SCHEMA)
+        if _done(spark, f"{out_dir}/idf"):
+            idf = read_stage(spark, f"{out_dir}/idf", IDF_SCHEMA)
         else:
             df = text.doc_frequency(counts)
             idf_rows = df.select("term", "df", F.log10(_n(n_docs).cast("double") / F.col("df")).alias("idf"))
             idf = _stage(spark, idf_rows, f"{out_dir}/idf", IDF_SCHEMA)
-        write_results(text.score_terms(tf, idf.select("term", "idf")), f"{out_dir}/scores")
-    scores = read_results(spark, f"{out_dir}/scores", SCORES_SCHEMA)
+        write_stage(text.score_terms(tf, idf.select("term", "idf")), f"{out_dir}/scores")
+    scores = read_stage(spark, f"{out_dir}/scores", SCORES_SCHEMA)
     return _stage(spark, with_position(scores, text.score_order()), f"{out_dir}/sorted", SORTED_SCHEMA)
 
 
@@ -88,8 +106,8 @@ def merge_counts(spark: SparkSession, saved_dir: str, batch_docs: DataFrame, bat
     A document of the batch replaces its saved counts entirely; N counts each
     document id once. Running the same merge again gives the same rows.
     """
-    saved_docs = read_results(spark, f"{saved_dir}/docs", "doc_id string")
-    saved_counts = read_results(spark, f"{saved_dir}/counts", COUNTS_SCHEMA)
+    saved_docs = read_stage(spark, f"{saved_dir}/docs", "doc_id string")
+    saved_counts = read_stage(spark, f"{saved_dir}/counts", COUNTS_SCHEMA)
     new_ids = batch_docs.select("doc_id").distinct()
     docs = saved_docs.unionByName(new_ids).distinct()
     counts = saved_counts.join(new_ids, "doc_id", "left_anti").unionByName(batch_counts.select("doc_id", "term", "n"))
@@ -108,7 +126,7 @@ def _round_dir(out_dir: str, k: int) -> str:
 def last_complete_round(spark: SparkSession, out_dir: str, iterations: int) -> int:
     """The highest k such that rounds 0..k are all saved completely (-1 if none)."""
     k = -1
-    while k < iterations and is_complete(spark, _round_dir(out_dir, k + 1)):
+    while k < iterations and _done(spark, _round_dir(out_dir, k + 1)):
         k += 1
     return k
 
@@ -125,9 +143,9 @@ def continue_pagerank(
     start = last_complete_round(spark, out_dir, iterations)
     if start < 0:
         r0 = mult.select(F.col("src").alias("node")).distinct().select("node", F.lit(1.0).alias("rank"))
-        write_results(r0, _round_dir(out_dir, 0))
+        write_stage(r0, _round_dir(out_dir, 0))
         start = 0
-    ranks = read_results(spark, _round_dir(out_dir, start), RANKS_SCHEMA)
+    ranks = read_stage(spark, _round_dir(out_dir, start), RANKS_SCHEMA)
     if start < iterations:
         prepared = graph.prepare_counted_links(mult)
 
@@ -141,14 +159,14 @@ def continue_pagerank(
 
 def run_pagerank_job(spark: SparkSession, edges: DataFrame, out_dir: str, iterations: int = 30, damping: float = 0.85) -> DataFrame:
     """Edges to sorted ranks, saving adjacency lists and every round under ``out_dir``."""
-    write_results(graph.adjacency(edges).select("node", "targets"), f"{out_dir}/links")
+    write_stage(graph.adjacency(edges).select("node", "targets"), f"{out_dir}/links")
     mult = _stage(spark, graph.edge_multiplicity(edges), f"{out_dir}/edge_counts", EDGE_COUNTS_SCHEMA)
     return continue_pagerank(spark, mult, out_dir, iterations, damping)
 
 
 def merge_edges(spark: SparkSession, saved_dir: str, new_edges: DataFrame, out_dir: str) -> DataFrame:
     """Append new edges to saved edge counts (repeats add up) into ``out_dir``."""
-    saved = read_results(spark, f"{saved_dir}/edge_counts", EDGE_COUNTS_SCHEMA)
+    saved = read_stage(spark, f"{saved_dir}/edge_counts", EDGE_COUNTS_SCHEMA)
     merged = saved.unionByName(graph.edge_multiplicity(new_edges)).groupBy("src", "dst").agg(F.sum("m").alias("m"))
     return _stage(spark, merged, f"{out_dir}/edge_counts", EDGE_COUNTS_SCHEMA)
 
@@ -159,20 +177,20 @@ def merge_edges(spark: SparkSession, saved_dir: str, new_edges: DataFrame, out_d
 def run_genus_count_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Trees per genus in genus order: writes and returns ``genus, n, position``."""
     report = order_by_key(tree_ops.count_by(parse_trees(lines, ["genus"]), "genus"), "genus")
-    return _stage(spark, report, out_dir, "genus string, n bigint, position bigint")
+    return _report(spark, report, out_dir, "genus string, n bigint, position bigint")
 
 
 def run_genus_max_height_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Greatest height per genus, floored at 0: ``genus, highest, position``."""
     highest = tree_ops.highest_by(parse_trees(lines, ["genus", "height"]), "genus", "height", 0.0)
-    return _stage(spark, order_by_key(highest, "genus"), out_dir, "genus string, highest double, position bigint")
+    return _report(spark, order_by_key(highest, "genus"), out_dir, "genus string, highest double, position bigint")
 
 
 def run_year_districts_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Districts per planting year, comma-joined in the file: ``year, districts, position``."""
     lists = tree_ops.list_by(parse_trees(lines, ["year", "district"]), "year", "district", "districts")
     report = order_by_key(lists.select("year", "districts"), "year")
-    return _stage(spark, report, out_dir, "year int, districts array<int>, position bigint")
+    return _report(spark, report, out_dir, "year int, districts array<int>, position bigint")
 
 
 # ---------------------------------------------------------------- bound to a folder of tables

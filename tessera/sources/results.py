@@ -7,6 +7,8 @@ empty field and arrays as comma-joined text.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,16 +28,49 @@ def tsv_lines(df: DataFrame) -> DataFrame:
     return df.select(F.concat_ws("\t", *[_as_text(f) for f in df.schema.fields]).alias("line"))
 
 
+# Folders this process has written; only these may be replaced.
+_WRITTEN: set[str] = set()
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def write_results(df: DataFrame, path: str) -> str:
-    """Write ``df`` as tab-separated part files at ``path``, replacing what was there.
+    """Write ``df`` as tab-separated part files at ``path``.
 
-    Only ``path`` itself is replaced. Row order is kept: a sorted DataFrame is
-    written as range-ordered part files.
+    A folder written earlier by this process is replaced; any other existing
+    folder is left untouched and the write fails, so no data the job did not
+    make is ever removed. Row order is kept: a sorted DataFrame is written as
+    range-ordered part files.
     """
-    tsv_lines(df).write.mode("overwrite").text(path)
+    key = path.rstrip("/")
+    mode = "overwrite" if key in _WRITTEN else "errorifexists"
+    tsv_lines(df).write.mode(mode).text(path)
+    _WRITTEN.add(key)
     return path
 
 
+def write_stage(df: DataFrame, stage_dir: str) -> str:
+    """Write ``df`` as a new attempt of a stage: ``<stage_dir>/attempt=<id>``.
+
+    Earlier attempts, complete or not, stay as they are; ``complete_attempt``
+    finds a finished one.
+    """
+    return write_results(df, f"{stage_dir.rstrip('/')}/attempt={uuid.uuid4().hex}")
+
+
+def complete_attempt(spark: SparkSession, stage_dir: str) -> str | None:
+    """A finished attempt of a stage (one with its ``_SUCCESS`` marker), or None."""
+    pattern, fs = _fs(spark, f"{stage_dir.rstrip('/')}/attempt=*/_SUCCESS")
+    found = fs.globStatus(pattern)
+    if not found:
+        return None
+    return sorted(str(st.getPath().getParent().toString()) for st in found)[0]
+
+
 def read_results(spark: SparkSession, path: str | list[str], schema: T.StructType | str) -> DataFrame:
     """Read saved part files back into typed columns.
 
@@ -67,9 +102,7 @@ def read_results(spark: SparkSession, path: str | list[str], schema: T.StructTyp
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a finished write (its ``_SUCCESS`` marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    marker, fs = _fs(spark, f"{path.rstrip('/')}/_SUCCESS")
     return bool(fs.exists(marker))
 
 

@@ -128,3 +128,25 @@ def test_prefix_filter_splits_input(spark):
     df = spark.createDataFrame([("t", "(a"), ("t", " (b"), ("t", "HEADER")], "path string, line string")
     kept, dropped = lines.filter_prefix(df, "("), lines.filter_prefix(df, "(", keep=False)
     assert kept.count() == 1 and dropped.count() == 2
+
+
+def test_foreign_folders_are_never_replaced(spark, tmp_path):
+    existing = tmp_path / "kept"
+    existing.mkdir()
+    (existing / "part-0").write_text("old\n")
+    df = spark.createDataFrame([("a",)], "x string")
+    with pytest.raises(Exception):
+        results.write_results(df, str(existing))
+    assert (existing / "part-0").read_text() == "old\n"
+
+
+def test_stage_attempts_keep_earlier_output(spark, tmp_path):
+    stage = str(tmp_path / "stage")
+    df = spark.createDataFrame([("a", 1)], "k string, v bigint")
+    assert results.complete_attempt(spark, stage) is None
+    first = results.write_stage(df, stage)
+    second = results.write_stage(df, stage)
+    assert first != second and os.path.isdir(first.removeprefix("file:"))
+    assert results.complete_attempt(spark, stage) in {first, second} or results.complete_attempt(spark, stage).endswith(
+        (first.rsplit("/", 1)[-1], second.rsplit("/", 1)[-1])
+    )
