@@ -93,7 +93,11 @@ def tfidf_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tfidf_ranking_top(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
-    """The ``k`` highest scores of the corpus with their positions."""
+    """``doc_id, term, tfidf, position``: the ``k`` highest scores of the corpus.
+
+    Each task keeps its best ``k`` rows before the merge, so no global sort of
+    every score is needed.
+    """
     return text.rank_terms(tfidf_scores(spark, tables_dir), limit=k)
 
 
@@ -171,6 +175,10 @@ TFIDF_RANKING_SQL = f"""
 SELECT doc_id, term, tfidf, row_number() OVER (ORDER BY tfidf DESC, term, doc_id) AS position
 FROM ({TFIDF_SCORES_SQL})
 """
+TFIDF_RANKING_TOP_SQL = f"""
+SELECT doc_id, term, tfidf, row_number() OVER (ORDER BY tfidf DESC, term, doc_id) AS position
+FROM ({TFIDF_SCORES_SQL}) ORDER BY tfidf DESC, term, doc_id LIMIT 100
+"""
 TOP_TERMS_PER_DOC_SQL = f"""
 SELECT doc_id, CAST(rank_in_doc AS INTEGER) AS rank_in_doc, term, tfidf FROM (
   SELECT doc_id, term, tfidf,

@@ -29,8 +29,11 @@ def edge_list_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def edge_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``path, line, reason`` for every non-comment line."""
-    return validate_edges(table(spark, tables_dir, "edge_lines"))
+    """``path, line, reason`` for every non-comment line; writes usable edges and a quarantine."""
+    from tessera.plans.jobs import run_edge_validation_job
+    from tessera.plans.storage import scratch_path
+
+    return run_edge_validation_job(spark, table(spark, tables_dir, "edge_lines"), scratch_path(spark, "edge-check"))
 
 
 def adjacency_list(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,6 +110,11 @@ def pagerank_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.rank_nodes(pagerank(spark, tables_dir))
 
 
+def pagerank_top(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """``position, node, rank``: the ``k`` highest-ranked nodes after 30 rounds."""
+    return graph.rank_nodes(pagerank(spark, tables_dir), limit=k).select("position", "node", "rank")
+
+
 def ranked_nodes_per_round(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``iteration, n_ranked, rank_sum, max_rank`` for rounds 0 to 30, empty rounds included."""
     hist = pagerank_history(spark, tables_dir)
@@ -166,6 +174,10 @@ RANK_UPDATE_SQL = f"SELECT node, rank FROM ({RANK_HISTORY_SQL}) WHERE iteration
 PAGERANK_RANKING_SQL = f"""
 SELECT node, rank, row_number() OVER (ORDER BY rank DESC, node) AS position FROM ({PAGERANK_SQL})
 """
+PAGERANK_TOP_SQL = f"""
+SELECT row_number() OVER (ORDER BY rank DESC, node) AS position, node, rank
+FROM ({PAGERANK_SQL}) ORDER BY rank DESC, node LIMIT 100
+"""
 RANKED_NODES_PER_ROUND_SQL = f"""
 SELECT CAST(i.iteration AS INTEGER) AS iteration, count(h.node) AS n_ranked,
        sum(h.rank) AS rank_sum, max(h.rank) AS max_rank

@@ -25,8 +25,11 @@ def station_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``path, line_no, problems``."""
-    return validate_stations(_lines(spark, tables_dir))
+    """``path, line_no, problems``; writes the flagged records as a quarantine."""
+    from tessera.plans.jobs import run_station_validation_job
+    from tessera.plans.storage import scratch_path
+
+    return run_station_validation_job(spark, _lines(spark, tables_dir), scratch_path(spark, "station-check"))
 
 
 def stations_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,17 +38,23 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def write_results(df: DataFrame, path: str) -> str:
+def write_results(df: DataFrame, path: str, partition_by: str | None = None) -> str:
     """Write ``df`` as tab-separated part files at ``path``.
 
     A folder written earlier by this process is replaced; any other existing
     folder is left untouched and the write fails, so no data the job did not
     make is ever removed. Row order is kept: a sorted DataFrame is written as
-    range-ordered part files.
+    range-ordered part files. ``partition_by`` names a column whose values
+    become ``<column>=<value>`` subfolders (the column is not in the lines).
     """
     key = path.rstrip("/")
     mode = "overwrite" if key in _WRITTEN else "errorifexists"
-    tsv_lines(df).write.mode(mode).text(path)
+    if partition_by is None:
+        tsv_lines(df).write.mode(mode).text(path)
+    else:
+        fields = [f for f in df.schema.fields if f.name != partition_by]
+        lines = df.select(F.concat_ws("\t", *[_as_text(f) for f in fields]).alias("line"), partition_by)
+        lines.write.mode(mode).partitionBy(partition_by).text(path)
     _WRITTEN.add(key)
     return path
 
@@ -71,14 +77,22 @@ def complete_attempt(spark: SparkSession, stage_dir: str) -> str | None:
     return sorted(str(st.getPath().getParent().toString()) for st in found)[0]
 
 
-def read_results(spark: SparkSession, path: str | list[str], schema: T.StructType | str) -> DataFrame:
+def read_results(
+    spark: SparkSession,
+    path: str | list[str],
+    schema: T.StructType | str,
+    where: str | None = None,
+    keep_empty: tuple[str, ...] = (),
+) -> DataFrame:
     """Read saved part files back into typed columns.
 
     Each line is split at tabs; field i becomes column i of ``schema``, cast
     with ``try_cast`` so a malformed value is NULL. Hidden files such as
     ``_SUCCESS`` are skipped. The last column takes the rest of the line when
     there are more fields than columns. An empty field reads as NULL (an empty
-    array for array columns), mirroring how ``write_results`` writes them.
+    array for array columns), mirroring how ``write_results`` writes them,
+    except for the text columns named in ``keep_empty``. ``where`` filters on
+    partition columns before parsing.
     """
     if isinstance(schema, str):
         schema = T._parse_datatype_string(schema)
@@ -93,11 +107,14 @@ def read_results(spark: SparkSession, path: str | list[str], schema: T.StructTyp
                 F.split(raw, ",").try_cast(field.dataType)
             )
         elif isinstance(field.dataType, T.StringType):
-            value = F.nullif(raw, F.lit(""))
+            value = raw if field.name in keep_empty else F.nullif(raw, F.lit(""))
         else:
             value = raw.try_cast(field.dataType)
         cols.append(value.alias(field.name))
-    return spark.read.text(paths).select(*cols)
+    raw = spark.read.text(paths)
+    if where is not None:
+        raw = raw.filter(where)
+    return raw.select(*cols)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

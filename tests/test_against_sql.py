@@ -16,6 +16,7 @@ FAST = [
     (corpus.term_frequency, corpus.TERM_FREQUENCY_SQL),
     (corpus.tfidf_scores, corpus.TFIDF_SCORES_SQL),
     (corpus.tfidf_ranking, corpus.TFIDF_RANKING_SQL),
+    (corpus.tfidf_ranking_top, corpus.TFIDF_RANKING_TOP_SQL),
     (corpus.tfidf_top_terms_per_doc, corpus.TOP_TERMS_PER_DOC_SQL),
     (corpus.doc_term_vectors, corpus.DOC_TERM_VECTORS_SQL),
     (corpus.corpus_vocabulary, corpus.VOCABULARY_SQL),
@@ -61,6 +62,7 @@ ITERATIVE = [
     (graph.pagerank, graph.PAGERANK_SQL),
     (graph.pagerank_history, graph.RANK_HISTORY_SQL),
     (graph.pagerank_ranking, graph.PAGERANK_RANKING_SQL),
+    (graph.pagerank_top, graph.PAGERANK_TOP_SQL),
     (graph.ranked_nodes_per_round, graph.RANKED_NODES_PER_ROUND_SQL),
     (jobs.pagerank_job, graph.PAGERANK_RANKING_SQL),
     (jobs.tfidf_job, jobs.TFIDF_JOB_SQL),
