@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from tessera.operators import graph, sketches
 from tessera.operators.order import top_k
+from tessera.plans.quarantine import run_edge_validation_job
+from tessera.plans.storage import scratch_path
 from tessera.plans.tables import table
-from tessera.sources.edges import EDGE_VALIDATION_SQL, EDGES_SQL, parse_edges, validate_edges
+from tessera.sources.edges import EDGE_VALIDATION_SQL, EDGES_SQL, parse_edges
 
 ITERATIONS = 30
 DAMPING = 0.85
@@ -30,9 +32,6 @@ def edge_list_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def edge_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``path, line, reason`` for every non-comment line; writes usable edges and a quarantine."""
-    from tessera.plans.jobs import run_edge_validation_job
-    from tessera.plans.storage import scratch_path
-
     return run_edge_validation_job(spark, table(spark, tables_dir, "edge_lines"), scratch_path(spark, "edge-check"))
 
 

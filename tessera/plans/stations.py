@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import stations as ops
+from tessera.plans.quarantine import run_station_validation_job
+from tessera.plans.storage import scratch_path
 from tessera.plans.tables import table
 from tessera.sources.lines import SKIP_PREAMBLE_SQL, skip_preamble as drop_preamble
-from tessera.sources.stations import STATION_VALIDATION_SQL, STATIONS_SQL, parse_stations, validate_stations
+from tessera.sources.stations import STATION_VALIDATION_SQL, STATIONS_SQL, parse_stations
 
 
 def _lines(spark, tables_dir):
@@ -26,9 +28,6 @@ def station_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def station_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``path, line_no, problems``; writes the flagged records as a quarantine."""
-    from tessera.plans.jobs import run_station_validation_job
-    from tessera.plans.storage import scratch_path
-
     return run_station_validation_job(spark, _lines(spark, tables_dir), scratch_path(spark, "station-check"))
 
 

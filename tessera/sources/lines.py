@@ -9,9 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-_ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
-
-
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One row per line of the text files under ``path``: ``path, line``.
 

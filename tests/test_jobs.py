@@ -3,7 +3,7 @@
 import math
 
 from tessera.operators import graph
-from tessera.plans import jobs
+from tessera.plans import jobs, quarantine
 from tessera.sources import edges as edge_source
 from tessera.sources.results import complete_attempt, read_results
 
@@ -11,12 +11,12 @@ from tessera.sources.results import complete_attempt, read_results
 def test_edge_validation_writes_quarantine_and_edges(spark, out_dir):
     raw = ["# c", "1\t2", "1\t2\tx", "3", "", "a\t", "5\t6"]
     lines = spark.createDataFrame([("e", x) for x in raw], "path string, line string")
-    checked = jobs.run_edge_validation_job(spark, lines, out_dir)
+    checked = quarantine.run_edge_validation_job(spark, lines, out_dir)
     assert sorted((r.line, r.reason or "") for r in checked.collect()) == sorted(
         [("1\t2", ""), ("1\t2\tx", "extra_fields"), ("3", "no_tab"), ("", "empty"), ("a\t", "empty_field"), ("5\t6", "")]
     )
-    quarantine = read_results(spark, f"{out_dir}/checked", "path string, reason string, line string", where="status = 'flagged'", keep_empty=("line",))
-    assert sorted(r.reason for r in quarantine.collect()) == ["empty", "empty_field", "extra_fields", "no_tab"]
+    flagged = read_results(spark, f"{out_dir}/checked", "path string, reason string, line string", where="status = 'flagged'", keep_empty=("line",))
+    assert sorted(r.reason for r in flagged.collect()) == ["empty", "empty_field", "extra_fields", "no_tab"]
     written = read_results(spark, f"{out_dir}/edges", "src string, dst string")
     assert sorted(tuple(r) for r in written.collect()) == sorted(tuple(r) for r in edge_source.parse_edges(lines).collect())
 
@@ -25,7 +25,7 @@ def test_tree_validation_writes_clean_records(spark, out_dir):
     good = "(1, 2);7;Acer;sp;Fam;1900;3.5;10;rue;x;;11;Site"
     raw = ["GEOPOINT;X", good, good, "(1, 2);7e;Acer;sp;Fam;1900;3.5;10;rue;x;;12;Site", "(3, 4);1;Acer"]
     lines = spark.createDataFrame([("t", x) for x in raw], "path string, line string")
-    checked = jobs.run_tree_validation_job(spark, lines, out_dir)
+    checked = quarantine.run_tree_validation_job(spark, lines, out_dir)
     assert sorted(r.problems for r in checked.collect()) == sorted([[], [], ["district"], ["object_id", "short"]])
     records = spark.read.text(f"{out_dir}/records").collect()
     assert len(records) == 2 and all(r.value.startswith("(1, 2)\t7\tAcer") for r in records)
