@@ -12,12 +12,12 @@ The PageRank variant here follows the edge-list jobs it replaces:
   edges ends at it. Ranks are not normalised.
 
 The loop runs over a flat link table built once: one row per distinct
-(src, dst) with its weight ``multiplicity / out_degree``. A sender with very
-many targets is split into several salt buckets so no task holds all of its
-links; its rank row is repeated once per bucket. The link table is
-checkpointed once, then cached hash-partitioned on (src, salt), so rounds
-never reshuffle it; each round's ranks are checkpointed (or written) to cut
-lineage.
+(src, dst) with its weight ``multiplicity / out_degree``, checkpointed, then
+cached hash-partitioned on src. A round's new ranks come out of an
+aggregation partitioned on the node, so the next round joins them with the
+cached links in place: neither side moves. Senders with very many targets
+are kept apart and spread over many partitions; their few rank rows are
+broadcast to them. Rounds are checkpointed (or written) to cut lineage.
 """
 
 from __future__ import annotations
@@ -116,21 +116,28 @@ def node_degrees(edges: DataFrame) -> DataFrame:
 class Links:
     """The static part of a PageRank run.
 
-    ``links``: ``src, salt, dst, weight``, one row per distinct edge.
-    ``fanout``: ``node, n_salt`` for senders split into several buckets.
+    ``links``: ``src, dst, weight`` of ordinary senders, cached hash-partitioned
+    on ``src``; the previous round's ranks, partitioned on the node by their
+    aggregation, join it without moving.
+    ``hot_links``: the same for senders with more than ``SENDER_CHUNK``
+    distinct targets, spread over many partitions; ``hot_senders`` lists
+    those senders (at most |E| / SENDER_CHUNK rows), so their rank rows can be
+    broadcast to their links.
     """
 
     links: DataFrame
-    fanout: DataFrame
-    split_senders: int = -1
+    hot_links: DataFrame | None = None
+    hot_senders: DataFrame | None = None
 
     def release(self) -> None:
-        """Drop the cached link table once the rounds are stored."""
+        """Drop the cached link tables once the rounds are stored."""
         self.links.unpersist()
+        if self.hot_links is not None:
+            self.hot_links.unpersist()
 
 
 def prepare_links(edges: DataFrame, chunk: int = SENDER_CHUNK, materialize: bool = True) -> Links:
-    """Build the link table once, partitioned for the per-round join."""
+    """Build the link tables once, partitioned for the per-round join."""
     return prepare_counted_links(edge_multiplicity(edges), chunk, materialize)
 
 
@@ -140,23 +147,22 @@ def prepare_counted_links(mult: DataFrame, chunk: int = SENDER_CHUNK, materializ
         F.sum("m").alias("out_degree"), F.count("*").alias("n_targets")
     ).select("src", "out_degree", F.ceil(F.col("n_targets") / chunk).cast("int").alias("n_salt"))
     links = mult.join(senders, "src").select(
-        "src",
-        F.when(F.col("n_salt") > 1, F.pmod(F.xxhash64("dst"), F.col("n_salt")).cast("int"))
-        .otherwise(F.lit(0))
-        .alias("salt"),
-        "dst",
-        (F.col("m") / F.col("out_degree")).alias("weight"),
+        "src", "dst", (F.col("m") / F.col("out_degree")).alias("weight"), "n_salt"
     )
-    fanout = senders.filter(F.col("n_salt") > 1).select(F.col("src").alias("node"), "n_salt")
+    hot_senders = senders.filter(F.col("n_salt") > 1).select(F.col("src").alias("node"))
     if materialize:
         # Written reliably once; a lost cached partition is rebuilt from these
         # files, not from the edge scan.
         links = links.checkpoint(eager=True)
-        fanout = fanout.checkpoint(eager=True)
-    links = _cache_partitioned(links, ["src", "salt"])
+        hot_senders = hot_senders.checkpoint(eager=True)
+    ordinary = _cache_partitioned(links.filter(F.col("n_salt") == 1).drop("n_salt"), ["src"])
     # At most |E| / chunk rows: counting the checkpointed table is cheap.
-    split = fanout.count() if materialize else -1
-    return Links(links, fanout, split)
+    if materialize and hot_senders.count() == 0:
+        return Links(ordinary)
+    bucket = F.pmod(F.xxhash64("dst"), F.col("n_salt")).alias("salt")
+    hot = links.filter(F.col("n_salt") > 1).select("src", "dst", "weight", bucket)
+    hot = hot.repartition("src", "salt").drop("salt").persist(StorageLevel.MEMORY_AND_DISK)
+    return Links(ordinary, hot, hot_senders)
 
 
 _KEEP_CACHED_PARTITIONING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
@@ -184,22 +190,24 @@ def _cache_partitioned(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def pagerank_step(prepared: Links, ranks: DataFrame, damping: float = 0.85) -> DataFrame:
-    """One round: the ranks of round k from those of round k-1 (``node, rank``)."""
-    if prepared.split_senders == 0:
-        spread = ranks.select(F.col("node").alias("src"), F.lit(0).alias("salt"), "rank")
-    else:
-        # One row per (node, salt): hot senders' ranks go to each of their buckets.
-        # The fanout table has at most |E| / SENDER_CHUNK rows.
-        spread = ranks.join(F.broadcast(prepared.fanout), "node", "left").select(
-            F.col("node").alias("src"),
-            F.explode(F.sequence(F.lit(0), F.coalesce("n_salt", F.lit(1)) - 1)).alias("salt"),
-            "rank",
-        )
-    # The link table is already hash-partitioned on (src, salt): only the rank
-    # rows move, instead of broadcasting every link each round.
-    shares = spread.join(prepared.links.hint("shuffle_hash"), ["src", "salt"]).select(
+    """One round: the ranks of round k from those of round k-1 (``node, rank``).
+
+    Ranks that come straight from the previous round's aggregation are already
+    partitioned on the node, so the join with the ordinary links moves no
+    rows; only the first round after a stored round shuffles the rank vector.
+    """
+    senders = ranks.select(F.col("node").alias("src"), "rank")
+    shares = senders.join(prepared.links.hint("shuffle_hash"), "src").select(
         "dst", (F.col("rank") * F.col("weight")).alias("share")
     )
+    if prepared.hot_links is not None:
+        hot_ranks = ranks.join(F.broadcast(prepared.hot_senders), "node", "left_semi").select(
+            F.col("node").alias("src"), "rank"
+        )
+        hot_shares = prepared.hot_links.join(F.broadcast(hot_ranks), "src").select(
+            "dst", (F.col("rank") * F.col("weight")).alias("share")
+        )
+        shares = shares.unionByName(hot_shares)
     return update_ranks(shares, damping)
 
 
