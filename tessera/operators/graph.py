@@ -168,8 +168,8 @@ def prepare_counted_links(mult: DataFrame, chunk: int = SENDER_CHUNK, materializ
 _KEEP_CACHED_PARTITIONING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
-def _cache_partitioned(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Cache ``df`` hash-partitioned on ``keys``, keeping that partitioning visible.
+def _cache_partitioned(df: DataFrame, keys: list[str] | None, materialize: bool = True) -> DataFrame:
+    """Cache ``df`` (hash-partitioned on ``keys`` if given), keeping its partitioning visible.
 
     Adaptive execution may otherwise re-plan the cached table's partitions, and
     joins against it would then shuffle it again every round. The setting is
@@ -179,8 +179,9 @@ def _cache_partitioned(df: DataFrame, keys: list[str]) -> DataFrame:
     previous = spark.conf.get(_KEEP_CACHED_PARTITIONING, None)
     spark.conf.set(_KEEP_CACHED_PARTITIONING, "false")
     try:
-        cached = df.repartition(*keys).persist(StorageLevel.MEMORY_AND_DISK)
-        cached.count()
+        cached = (df.repartition(*keys) if keys else df).persist(StorageLevel.MEMORY_AND_DISK)
+        if materialize:
+            cached.count()
     finally:
         if previous is None:
             spark.conf.unset(_KEEP_CACHED_PARTITIONING)
@@ -211,6 +212,14 @@ def pagerank_step(prepared: Links, ranks: DataFrame, damping: float = 0.85) -> D
     return update_ranks(shares, damping)
 
 
+def cache_ranks(ranks: DataFrame) -> DataFrame:
+    """Cache one round's ranks with their node partitioning, for the next round's join.
+
+    The cache fills when the round is first computed (for instance by writing it).
+    """
+    return _cache_partitioned(ranks, None, materialize=False)
+
+
 def checkpoint_store(k: int, ranks: DataFrame) -> DataFrame:
     """Default round store: a reliable checkpoint in the session's checkpoint folder."""
     return ranks.checkpoint(eager=True)

@@ -31,6 +31,8 @@ SCORES_SCHEMA = "doc_id string, term string, n bigint, tf double, idf double, tf
 SORTED_SCHEMA = SCORES_SCHEMA + ", position bigint"
 RANKS_SCHEMA = "node string, rank double"
 EDGE_COUNTS_SCHEMA = "src string, dst string, m bigint"
+# Rounds between re-reads of a saved PageRank round.
+REREAD_EVERY = 3
 
 
 def _stage(spark: SparkSession, df: DataFrame, stage_dir: str, schema: str) -> DataFrame:
@@ -150,9 +152,24 @@ def continue_pagerank(
     ranks = read_stage(spark, _round_dir(out_dir, start), RANKS_SCHEMA)
     if start < iterations:
         prepared = graph.prepare_counted_links(mult)
+        cached: list[DataFrame] = []
 
         def store(k, df):
-            return _stage(spark, df, _round_dir(out_dir, k), RANKS_SCHEMA)
+            # Every round is written. Most rounds continue from a cached copy,
+            # which keeps the node partitioning for the next join; every
+            # REREAD_EVERY rounds the written files are read back instead, which
+            # bounds the lineage a lost cache block is rebuilt from.
+            if k % REREAD_EVERY == 0 or k == iterations:
+                out = _stage(spark, df, _round_dir(out_dir, k), RANKS_SCHEMA)
+                out.count()
+                for c in cached:
+                    c.unpersist()
+                cached.clear()
+                return out
+            kept = graph.cache_ranks(df)
+            write_stage(kept, _round_dir(out_dir, k))
+            cached.append(kept)
+            return kept
 
         _, ranks, _ = graph.run_pagerank(prepared, ranks, iterations, damping, start=start, store=store)
         prepared.release()
