@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 
 # Distinct targets per salt bucket of one sender.
 SENDER_CHUNK = 100_000
+# Largest number of split senders whose ranks are broadcast to their links.
+MAX_BROADCAST_SENDERS = 1_000_000
 # Rounds between lineage cuts when only the final ranks are kept.
 STORE_EVERY = 3
 
@@ -128,6 +130,7 @@ class Links:
     links: DataFrame
     hot_links: DataFrame | None = None
     hot_senders: DataFrame | None = None
+    broadcast_hot: bool = True
 
     def release(self) -> None:
         """Drop the cached link tables once the rounds are stored."""
@@ -157,12 +160,13 @@ def prepare_counted_links(mult: DataFrame, chunk: int = SENDER_CHUNK, materializ
         hot_senders = hot_senders.checkpoint(eager=True)
     ordinary = _cache_partitioned(links.filter(F.col("n_salt") == 1).drop("n_salt"), ["src"])
     # At most |E| / chunk rows: counting the checkpointed table is cheap.
-    if materialize and hot_senders.count() == 0:
+    n_hot = hot_senders.count() if materialize else -1
+    if n_hot == 0:
         return Links(ordinary)
     bucket = F.pmod(F.xxhash64("dst"), F.col("n_salt")).alias("salt")
     hot = links.filter(F.col("n_salt") > 1).select("src", "dst", "weight", bucket)
     hot = hot.repartition("src", "salt").drop("salt").persist(StorageLevel.MEMORY_AND_DISK)
-    return Links(ordinary, hot, hot_senders)
+    return Links(ordinary, hot, hot_senders, 0 <= n_hot <= MAX_BROADCAST_SENDERS)
 
 
 _KEEP_CACHED_PARTITIONING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
@@ -202,10 +206,13 @@ def pagerank_step(prepared: Links, ranks: DataFrame, damping: float = 0.85) -> D
         "dst", (F.col("rank") * F.col("weight")).alias("share")
     )
     if prepared.hot_links is not None:
-        hot_ranks = ranks.join(F.broadcast(prepared.hot_senders), "node", "left_semi").select(
-            F.col("node").alias("src"), "rank"
-        )
-        hot_shares = prepared.hot_links.join(F.broadcast(hot_ranks), "src").select(
+        hot_list = F.broadcast(prepared.hot_senders) if prepared.broadcast_hot else prepared.hot_senders
+        hot_ranks = ranks.join(hot_list, "node", "left_semi").select(F.col("node").alias("src"), "rank")
+        # Counted when the links were built: broadcast only below the bound,
+        # otherwise the planner joins by shuffle (the links are spread per bucket).
+        if prepared.broadcast_hot:
+            hot_ranks = F.broadcast(hot_ranks)
+        hot_shares = prepared.hot_links.join(hot_ranks, "src").select(
             "dst", (F.col("rank") * F.col("weight")).alias("share")
         )
         shares = shares.unionByName(hot_shares)

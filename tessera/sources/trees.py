@@ -6,6 +6,8 @@ they occur. Fields are split at ';' with no quoting.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,17 +22,43 @@ _INTEGER = {"district": "int", "year": "int", "object_id": "bigint"}
 _DECIMAL = {"height", "circumference"}
 
 
+def parse_delimited(
+    lines: DataFrame,
+    fields: list[tuple[str, int, str]],
+    sep: str = ";",
+    keep_prefix: str | None = None,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """Typed columns taken by position from separated lines, without quoting.
+
+    A field is (name, 0-based position, type); ``int``/``bigint`` and
+    ``double`` fields must be plain numbers (blanks around allowed), text
+    fields are kept as written; empty or missing fields are NULL. With
+    ``keep_prefix`` only lines starting with it are records.
+    """
+    if keep_prefix is not None:
+        lines = lines.filter(F.col("line").startswith(keep_prefix))
+    parts = F.split(F.col("line"), re.escape(sep), -1)
+    exprs = [F.col(k) for k in keep]
+    for name, pos, type_name in fields:
+        raw = F.get(parts, pos)
+        if type_name in ("int", "bigint"):
+            value = plain_integer(raw, type_name)
+        elif type_name == "double":
+            value = plain_decimal(raw)
+        else:
+            value = nonempty(raw)
+        exprs.append(value.alias(name))
+    return lines.select(*exprs)
+
+
 def record_lines(lines: DataFrame) -> DataFrame:
     """Only the record lines (starting with '(')."""
     return lines.filter(F.col("line").startswith("("))
 
 
-def _typed(name: str, raw):
-    if name in _INTEGER:
-        return plain_integer(raw, _INTEGER[name])
-    if name in _DECIMAL:
-        return plain_decimal(raw)
-    return nonempty(raw)
+def _type_of(name: str) -> str:
+    return _INTEGER.get(name, "double" if name in _DECIMAL else "string")
 
 
 def parse_trees(lines: DataFrame, columns: list[str] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -42,10 +70,8 @@ def parse_trees(lines: DataFrame, columns: list[str] | None = None, keep: tuple[
     that are not plain numbers are NULL.
     """
     wanted = columns or TREE_COLUMNS
-    f = F.split(F.col("line"), ";", -1)
-    exprs = [F.col(k) for k in keep]
-    exprs += [_typed(name, F.get(f, TREE_COLUMNS.index(name))).alias(name) for name in wanted]
-    return record_lines(lines).select(*exprs)
+    fields = [(name, TREE_COLUMNS.index(name), _type_of(name)) for name in wanted]
+    return parse_delimited(lines, fields, sep=";", keep_prefix="(", keep=keep)
 
 
 def validate_trees(lines: DataFrame) -> DataFrame:

@@ -150,3 +150,9 @@ def test_stage_attempts_keep_earlier_output(spark, tmp_path):
     assert results.complete_attempt(spark, stage) in {first, second} or results.complete_attempt(spark, stage).endswith(
         (first.rsplit("/", 1)[-1], second.rsplit("/", 1)[-1])
     )
+
+
+def test_delimited_fields_by_position(spark):
+    df = spark.createDataFrame([("f", "a|1| 2.5 |x"), ("f", "b||NaN"), ("f", "#skip")], "path string, line string")
+    got = trees.parse_delimited(df, [("k", 0, "string"), ("i", 1, "int"), ("d", 2, "double"), ("t", 3, "string")], sep="|").collect()
+    assert [tuple(r) for r in got] == [("a", 1, 2.5, "x"), ("b", None, None, None), ("#skip", None, None, None)]
