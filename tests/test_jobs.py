@@ -9,6 +9,7 @@ from tessera.sources.results import complete_attempt, read_results
 
 
 def test_edge_validation_writes_quarantine_and_edges(spark, out_dir):
+    # Made-up edge lines, deliberately malformed.
     raw = ["# c", "1\t2", "1\t2\tx", "3", "", "a\t", "5\t6"]
     lines = spark.createDataFrame([("e", x) for x in raw], "path string, line string")
     checked = quarantine.run_edge_validation_job(spark, lines, out_dir)
@@ -22,6 +23,7 @@ def test_edge_validation_writes_quarantine_and_edges(spark, out_dir):
 
 
 def test_tree_validation_writes_clean_records(spark, out_dir):
+    # Made-up inventory lines, one with a deliberately bad district.
     good = "(1, 2);7;Acer;sp;Fam;1900;3.5;10;rue;x;;11;Site"
     raw = ["GEOPOINT;X", good, good, "(1, 2);7e;Acer;sp;Fam;1900;3.5;10;rue;x;;12;Site", "(3, 4);1;Acer"]
     lines = spark.createDataFrame([("t", x) for x in raw], "path string, line string")

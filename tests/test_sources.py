@@ -9,6 +9,7 @@ from tessera.sources import corpus, edges, lines, results, stations, trees
 
 
 def test_edge_lines(spark):
+    # Made-up edge lines, deliberately malformed in several ways.
     raw = [
         "# comment", "1\t2", "1\t2", "012\t12", "3\t4\textra", "5", "6 7", "8\t9 ", "", "\t4", "4\t", "10\t10",
     ]
@@ -20,6 +21,7 @@ def test_edge_lines(spark):
 
 
 def test_tree_records_and_checks(spark):
+    # Made-up inventory lines with deliberately bad fields.
     good = "(1, 2);7;Platanus;sp;Fam;1860;12.5;80;rue a;Platane;;1001;Site"
     raw = [
         "GEOPOINT;ARRONDISSEMENT;GENRE;ESPECE;FAMILLE;ANNEE PLANTATION;HAUTEUR;CIRCONFERENCE;ADRESSE;NOM COMMUN;VARIETE;OBJECTID;NOM_EV",
@@ -46,6 +48,7 @@ def _station(usaf, name, country, elev):
 
 
 def test_station_fields(spark):
+    # Made-up station records, some deliberately short or unreadable.
     pre = [(i + 1, f"preamble {i}") for i in range(22)]
     recs = [
         (23, _station("000042", "NORTH RIDGE", "FR", "+0012.5")),
@@ -153,6 +156,7 @@ def test_stage_attempts_keep_earlier_output(spark, tmp_path):
 
 
 def test_delimited_fields_by_position(spark):
+    # Made-up lines with deliberately bad numbers.
     df = spark.createDataFrame([("f", "a|1| 2.5 |x"), ("f", "b||NaN"), ("f", "#skip")], "path string, line string")
     got = trees.parse_delimited(df, [("k", 0, "string"), ("i", 1, "int"), ("d", 2, "double"), ("t", 3, "string")], sep="|").collect()
     assert [tuple(r) for r in got] == [("a", 1, 2.5, "x"), ("b", None, None, None), ("#skip", None, None, None)]

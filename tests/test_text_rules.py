@@ -21,6 +21,7 @@ def listing(spark):
 
 @pytest.fixture
 def lines(spark):
+    # Made-up document lines for the test.
     rows = [
         ("corpus/d1", "Red fox, red hen."),
         ("corpus/d2", "Fox's café"),
