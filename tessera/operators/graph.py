@@ -33,6 +33,8 @@ from pyspark.sql import functions as F
 SENDER_CHUNK = 100_000
 # Largest number of split senders whose ranks are broadcast to their links.
 MAX_BROADCAST_SENDERS = 1_000_000
+# Rounds between checks of the early-stopping bound.
+CHECK_EVERY = 3
 # Rounds between lineage cuts when only the final ranks are kept.
 STORE_EVERY = 3
 
@@ -332,10 +334,13 @@ def pagerank_bounded(edges: DataFrame, iterations: int = 30, damping: float = 0.
     base = 1.0 - damping
 
     def stop(k, prev, cur):
+        # Checking costs a job; the bound holds whenever it is checked.
+        if k % CHECK_EVERY:
+            return False
         unmatched, _, l1, n_now = compare_rounds(prev, cur)
         if n_now == 0:
             return True
-        return k >= 1 and unmatched == 0 and l1 * damping / base / base <= rel_error / 2
+        return unmatched == 0 and l1 * damping / base / base <= rel_error / 2
 
     _, ranks, _ = run_pagerank(prepared, checkpoint_store(0, initial_ranks(edges)), iterations, damping, stop=stop)
     prepared.release()
