@@ -133,6 +133,11 @@ class Links:
     hot_links: DataFrame | None = None
     hot_senders: DataFrame | None = None
     broadcast_hot: bool = True
+    stored: DataFrame | None = None
+
+    def initial_ranks(self) -> DataFrame:
+        """Round 0 from the stored link table: 1.0 for every sender."""
+        return self.stored.select(F.col("src").alias("node")).distinct().select("node", F.lit(1.0).alias("rank"))
 
     def release(self) -> None:
         """Drop the cached link tables once the rounds are stored."""
@@ -154,21 +159,22 @@ def prepare_counted_links(mult: DataFrame, chunk: int = SENDER_CHUNK, materializ
     links = mult.join(senders, "src").select(
         "src", "dst", (F.col("m") / F.col("out_degree")).alias("weight"), "n_salt"
     )
-    hot_senders = senders.filter(F.col("n_salt") > 1).select(F.col("src").alias("node"))
     if materialize:
         # Written reliably once; a lost cached partition is rebuilt from these
         # files, not from the edge scan.
         links = links.checkpoint(eager=True)
+    hot_senders = links.filter(F.col("n_salt") > 1).select(F.col("src").alias("node")).distinct()
+    if materialize:
         hot_senders = hot_senders.checkpoint(eager=True)
     ordinary = _cache_partitioned(links.filter(F.col("n_salt") == 1).drop("n_salt"), ["src"])
     # At most |E| / chunk rows: counting the checkpointed table is cheap.
     n_hot = hot_senders.count() if materialize else -1
     if n_hot == 0:
-        return Links(ordinary)
+        return Links(ordinary, stored=links)
     bucket = F.pmod(F.xxhash64("dst"), F.col("n_salt")).alias("salt")
     hot = links.filter(F.col("n_salt") > 1).select("src", "dst", "weight", bucket)
     hot = hot.repartition("src", "salt").drop("salt").persist(StorageLevel.MEMORY_AND_DISK)
-    return Links(ordinary, hot, hot_senders, 0 <= n_hot <= MAX_BROADCAST_SENDERS)
+    return Links(ordinary, hot, hot_senders, 0 <= n_hot <= MAX_BROADCAST_SENDERS, links)
 
 
 _KEEP_CACHED_PARTITIONING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
@@ -287,7 +293,7 @@ def compare_rounds(previous: DataFrame, current: DataFrame) -> tuple[int, float,
 def pagerank(edges: DataFrame, iterations: int = 30, damping: float = 0.85) -> DataFrame:
     """Ranks after ``iterations`` rounds: ``node, rank`` (ranked nodes only)."""
     prepared = prepare_links(edges)
-    r0 = checkpoint_store(0, initial_ranks(edges))
+    r0 = checkpoint_store(0, prepared.initial_ranks())
     _, ranks, _ = run_pagerank(prepared, r0, iterations, damping, store_every=STORE_EVERY)
     prepared.release()
     return ranks
@@ -296,7 +302,7 @@ def pagerank(edges: DataFrame, iterations: int = 30, damping: float = 0.85) -> D
 def pagerank_history(edges: DataFrame, iterations: int = 30, damping: float = 0.85) -> DataFrame:
     """Ranks of every round 0 to ``iterations``: ``iteration, node, rank``."""
     prepared = prepare_links(edges)
-    r0 = checkpoint_store(0, initial_ranks(edges))
+    r0 = checkpoint_store(0, prepared.initial_ranks())
     _, _, rounds = run_pagerank(prepared, r0, iterations, damping)
     prepared.release()
     out = r0.select(F.lit(0).alias("iteration"), "node", "rank")
@@ -316,7 +322,7 @@ def pagerank_converged(edges: DataFrame, epsilon: float = 1e-6, max_rounds: int
         unmatched, max_diff, _, n_now = compare_rounds(prev, cur)
         return n_now == 0 or (unmatched == 0 and max_diff <= epsilon)
 
-    k, ranks, _ = run_pagerank(prepared, checkpoint_store(0, initial_ranks(edges)), max_rounds, damping, stop=stop)
+    k, ranks, _ = run_pagerank(prepared, checkpoint_store(0, prepared.initial_ranks()), max_rounds, damping, stop=stop)
     prepared.release()
     return ranks.select("node", "rank", F.lit(k).cast("int").alias("rounds"))
 
@@ -342,7 +348,7 @@ def pagerank_bounded(edges: DataFrame, iterations: int = 30, damping: float = 0.
             return True
         return unmatched == 0 and l1 * damping / base / base <= rel_error / 2
 
-    _, ranks, _ = run_pagerank(prepared, checkpoint_store(0, initial_ranks(edges)), iterations, damping, stop=stop)
+    _, ranks, _ = run_pagerank(prepared, checkpoint_store(0, prepared.initial_ranks()), iterations, damping, stop=stop)
     prepared.release()
     return ranks
 
