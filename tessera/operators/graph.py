@@ -299,14 +299,46 @@ def pagerank(edges: DataFrame, iterations: int = 30, damping: float = 0.85) -> D
     return ranks
 
 
+class KeepEveryRound:
+    """Round store that checkpoints every round and continues from a cached copy.
+
+    The cached copy keeps the node partitioning, so the next round's join moves
+    no ranks; every ``reread`` rounds the loop continues from the checkpoint
+    files instead, which bounds the lineage a lost cache block is rebuilt from.
+    ``durable`` holds the checkpointed rounds in order.
+    """
+
+    def __init__(self, reread: int = 3):
+        self.reread = reread
+        self.durable: list[DataFrame] = []
+        self._cached: list[DataFrame] = []
+
+    def __call__(self, k: int, ranks: DataFrame) -> DataFrame:
+        kept = cache_ranks(ranks)
+        saved = kept.checkpoint(eager=True)
+        self.durable.append(saved)
+        self._cached.append(kept)
+        if k % self.reread == 0:
+            self.release()
+            return saved
+        return kept
+
+    def release(self) -> None:
+        for c in self._cached:
+            c.unpersist()
+        self._cached.clear()
+
+
 def pagerank_history(edges: DataFrame, iterations: int = 30, damping: float = 0.85) -> DataFrame:
     """Ranks of every round 0 to ``iterations``: ``iteration, node, rank``."""
     prepared = prepare_links(edges)
     r0 = checkpoint_store(0, prepared.initial_ranks())
-    _, _, rounds = run_pagerank(prepared, r0, iterations, damping)
+    store = KeepEveryRound()
+    run_pagerank(prepared, r0, iterations, damping, store=store)
+    store.release()
     prepared.release()
     out = r0.select(F.lit(0).alias("iteration"), "node", "rank")
-    for i, r in enumerate(rounds, start=1):
+    for i, r in enumerate(store.durable, start=1):
         out = out.unionByName(r.select(F.lit(i).alias("iteration"), "node", "rank"))
     return out
 
