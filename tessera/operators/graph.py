@@ -29,6 +29,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.cache import cache_partitioned
 from tessera.operators.order import top_k, with_position
 
 # Distinct targets per salt bucket of one sender.
@@ -168,7 +169,7 @@ def prepare_counted_links(mult: DataFrame, chunk: int = SENDER_CHUNK, materializ
     hot_senders = links.filter(F.col("n_salt") > 1).select(F.col("src").alias("node")).distinct()
     if materialize:
         hot_senders = hot_senders.checkpoint(eager=True)
-    ordinary = _cache_partitioned(links.filter(F.col("n_salt") == 1).drop("n_salt"), ["src"])
+    ordinary = cache_partitioned(links.filter(F.col("n_salt") == 1).drop("n_salt"), ["src"])
     # At most |E| / chunk rows: counting the checkpointed table is cheap.
     n_hot = hot_senders.count() if materialize else -1
     if n_hot == 0:
@@ -179,31 +180,6 @@ def prepare_counted_links(mult: DataFrame, chunk: int = SENDER_CHUNK, materializ
     return Links(ordinary, hot, hot_senders, 0 <= n_hot <= MAX_BROADCAST_SENDERS, links)
 
 
-_KEEP_CACHED_PARTITIONING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-
-
-def _cache_partitioned(df: DataFrame, keys: list[str] | None, materialize: bool = True) -> DataFrame:
-    """Cache ``df`` (hash-partitioned on ``keys`` if given), keeping its partitioning visible.
-
-    Adaptive execution may otherwise re-plan the cached table's partitions, and
-    joins against it would then shuffle it again every round. The setting is
-    changed only while the cache is built.
-    """
-    spark = df.sparkSession
-    previous = spark.conf.get(_KEEP_CACHED_PARTITIONING, None)
-    spark.conf.set(_KEEP_CACHED_PARTITIONING, "false")
-    try:
-        cached = (df.repartition(*keys) if keys else df).persist(StorageLevel.MEMORY_AND_DISK)
-        if materialize:
-            cached.count()
-    finally:
-        if previous is None:
-            spark.conf.unset(_KEEP_CACHED_PARTITIONING)
-        else:
-            spark.conf.set(_KEEP_CACHED_PARTITIONING, previous)
-    return cached
-
-
 def pagerank_step(prepared: Links, ranks: DataFrame, damping: float = 0.85) -> DataFrame:
     """One round: the ranks of round k from those of round k-1 (``node, rank``).
 
@@ -234,7 +210,7 @@ def cache_ranks(ranks: DataFrame) -> DataFrame:
 
     The cache fills when the round is first computed (for instance by writing it).
     """
-    return _cache_partitioned(ranks, None, materialize=False)
+    return cache_partitioned(ranks, None, materialize=False)
 
 
 def checkpoint_store(k: int, ranks: DataFrame) -> DataFrame:
