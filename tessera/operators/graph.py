@@ -277,29 +277,32 @@ def pagerank(edges: DataFrame, iterations: int = 30, damping: float = 0.85) -> D
     return ranks
 
 
-class KeepEveryRound:
-    """Round store that checkpoints every round and continues from a cached copy.
-
-    The cached copy keeps the node partitioning, so the next round's join moves
-    no ranks; every ``reread`` rounds the loop continues from the checkpoint
-    files instead, which bounds the lineage a lost cache block is rebuilt from.
-    ``durable`` holds the checkpointed rounds in order.
+class CachedRounds:
+    """Round store that continues from cached rounds, which keep their node partitioning.
+
+    The next round's join, and a comparison of two consecutive rounds, then
+    move no ranks. Every ``reread`` rounds the loop continues from a reliable
+    checkpoint instead, which bounds the lineage a lost cache block is rebuilt
+    from. With ``keep_all`` every round is also checkpointed and listed in
+    ``durable``, in order.
     """
 
-    def __init__(self, reread: int = 3):
+    def __init__(self, reread: int = 3, keep_all: bool = False):
         self.reread = reread
+        self.keep_all = keep_all
         self.durable: list[DataFrame] = []
         self._cached: list[DataFrame] = []
 
     def __call__(self, k: int, ranks: DataFrame) -> DataFrame:
         kept = cache_ranks(ranks)
-        saved = kept.checkpoint(eager=True)
-        self.durable.append(saved)
+        saved = kept.checkpoint(eager=True) if self.keep_all or k % self.reread == 0 else None
+        if self.keep_all:
+            self.durable.append(saved)
+        # Rounds before the previous one are no longer read by the loop.
+        while len(self._cached) > 1:
+            self._cached.pop(0).unpersist()
         self._cached.append(kept)
-        if k % self.reread == 0:
-            self.release()
-            return saved
-        return kept
+        return saved if k % self.reread == 0 else kept
 
     def release(self) -> None:
         for c in self._cached:
@@ -311,7 +314,7 @@ def pagerank_history(edges: DataFrame, iterations: int = 30, damping: float = 0.
     """Ranks of every round 0 to ``iterations``: ``iteration, node, rank``."""
     prepared = prepare_links(edges)
     r0 = checkpoint_store(0, prepared.initial_ranks())
-    store = KeepEveryRound()
+    store = CachedRounds(keep_all=True)
     run_pagerank(prepared, r0, iterations, damping, store=store)
     store.release()
     prepared.release()
@@ -332,9 +335,13 @@ def pagerank_converged(edges: DataFrame, epsilon: float = 1e-6, max_rounds: int
         unmatched, max_diff, _, n_now = compare_rounds(prev, cur)
         return n_now == 0 or (unmatched == 0 and max_diff <= epsilon)
 
-    k, ranks, _ = run_pagerank(prepared, checkpoint_store(0, prepared.initial_ranks()), max_rounds, damping, stop=stop)
+    store = CachedRounds()
+    r0 = checkpoint_store(0, prepared.initial_ranks())
+    k, ranks, _ = run_pagerank(prepared, r0, max_rounds, damping, store=store, stop=stop)
+    final = ranks.checkpoint(eager=True)
+    store.release()
     prepared.release()
-    return ranks.select("node", "rank", F.lit(k).cast("int").alias("rounds"))
+    return final.select("node", "rank", F.lit(k).cast("int").alias("rounds"))
 
 
 def pagerank_bounded(edges: DataFrame, iterations: int = 30, damping: float = 0.85, rel_error: float = 0.01) -> DataFrame:
@@ -358,9 +365,13 @@ def pagerank_bounded(edges: DataFrame, iterations: int = 30, damping: float = 0.
             return True
         return unmatched == 0 and l1 * damping / base / base <= rel_error / 2
 
-    _, ranks, _ = run_pagerank(prepared, checkpoint_store(0, prepared.initial_ranks()), iterations, damping, stop=stop)
+    store = CachedRounds()
+    r0 = checkpoint_store(0, prepared.initial_ranks())
+    _, ranks, _ = run_pagerank(prepared, r0, iterations, damping, store=store, stop=stop)
+    final = ranks.checkpoint(eager=True)
+    store.release()
     prepared.release()
-    return ranks
+    return final
 
 
 def rank_nodes(ranks: DataFrame, limit: int | None = None) -> DataFrame:
