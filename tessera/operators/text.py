@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.text import ascii_terms
+from tessera.functions.text import ascii_terms, base_name, is_hidden_name
 from tessera.operators.order import top_k, with_position
+from tessera.sources.corpus import corpus_scan, documents
 
 
 def tokenize(docs: DataFrame) -> DataFrame:
@@ -35,6 +36,29 @@ def term_counts(docs: DataFrame) -> DataFrame:
     return tokens.groupBy("doc_id", "term").agg(F.count("*").alias("n"))
 
 
+# Largest listing (documents) broadcast to the line scan.
+MAX_BROADCAST_DOCS = 2_000_000
+
+
+def corpus_term_counts(lines: DataFrame, listing: DataFrame, max_broadcast_docs: int = MAX_BROADCAST_DOCS) -> DataFrame:
+    """``doc_id, term, n`` straight from ``path, line`` rows and the directory listing.
+
+    The number of documents is checked first (a small job on the listing).
+    Up to ``max_broadcast_docs`` the listing is broadcast to the line scan, so
+    lines are filtered where they are read. Beyond that, tokens are counted
+    per (path, term) first and only those aggregated rows meet the listing,
+    so raw lines are never shuffled to reach it.
+    """
+    docs = documents(listing)
+    if docs.count() <= max_broadcast_docs:
+        return term_counts(corpus_scan(lines, listing, broadcast_listing=True))
+    readable = lines.filter(~is_hidden_name(base_name("path")))
+    tokens = readable.select("path", F.explode(ascii_terms("line")).alias("term"))
+    per_path = tokens.groupBy("path", "term").agg(F.count("*").alias("n"))
+    listed = per_path.join(docs, "path")
+    return listed.groupBy("doc_id", "term").agg(F.sum("n").alias("n"))
+
+
 def doc_lengths(counts: DataFrame) -> DataFrame:
     """Tokens per document: ``doc_id, n_tokens``."""
     return counts.groupBy("doc_id").agg(F.sum("n").alias("n_tokens"))

@@ -50,7 +50,7 @@ def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _counts(spark, tables_dir):
-    return text.term_counts(corpus_docs(spark, tables_dir))
+    return text.corpus_term_counts(table(spark, tables_dir, "corpus_lines"), _listing(spark, tables_dir))
 
 
 def term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def term_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``doc_id, term, n, tf, idf, tfidf`` for the whole corpus."""
-    return text.tfidf(corpus_docs(spark, tables_dir), n_docs(spark, tables_dir))
+    return text.tfidf_from_counts(_counts(spark, tables_dir), n_docs(spark, tables_dir))
 
 
 def tfidf_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def document_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``doc_id, n_lines, n_tokens, n_terms, no_tokens`` for every listed document."""
     docs = corpus_docs(spark, tables_dir)
     listed = corpus_source.documents(_listing(spark, tables_dir))
-    return text.document_stats(listed, docs, text.term_counts(docs))
+    return text.document_stats(listed, docs, _counts(spark, tables_dir))
 
 
 def term_search(spark: SparkSession, tables_dir: str, q: str = DEFAULT_QUERY) -> DataFrame:

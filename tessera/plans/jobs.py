@@ -19,7 +19,7 @@ from tessera.plans.corpus import SCORES_SQL, TERM_COUNTS_SQL
 from tessera.plans.storage import scratch_path
 from tessera.plans.tables import table
 from tessera.plans.trees import DISTRICTS_PER_YEAR_SQL, TREES_SQL
-from tessera.sources.corpus import corpus_scan, corpus_size, documents
+from tessera.sources.corpus import corpus_size, documents
 from tessera.sources.edges import parse_edges
 from tessera.sources.results import complete_attempt, read_results, write_results, write_stage
 from tessera.sources.trees import parse_trees
@@ -63,7 +63,7 @@ def _report(spark: SparkSession, df: DataFrame, out_dir: str, schema: str) -> Da
 def save_corpus_counts(spark: SparkSession, lines: DataFrame, listing: DataFrame, out_dir: str) -> DataFrame:
     """First stage: the document list (``docs``) and term counts (``counts``)."""
     _stage(spark, documents(listing).select("doc_id"), f"{out_dir}/docs", "doc_id string")
-    return _stage(spark, text.term_counts(corpus_scan(lines, listing)), f"{out_dir}/counts", COUNTS_SCHEMA)
+    return _stage(spark, text.corpus_term_counts(lines, listing), f"{out_dir}/counts", COUNTS_SCHEMA)
 
 
 def finish_tfidf(spark: SparkSession, out_dir: str, n_docs: Column | int | None = None) -> DataFrame:
@@ -245,7 +245,7 @@ def year_districts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def result_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Term counts written as tab-separated part files; returns the written ``line``s."""
     lines, listing = table(spark, tables_dir, "corpus_lines"), table(spark, tables_dir, "corpus_listing")
-    out = write_results(text.term_counts(corpus_scan(lines, listing)), scratch_path(spark, "term-counts"))
+    out = write_results(text.corpus_term_counts(lines, listing), scratch_path(spark, "term-counts"))
     return spark.read.text(out).select(F.col("value").alias("line"))
 
 

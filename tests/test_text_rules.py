@@ -122,3 +122,10 @@ def test_count_min_never_underestimates(spark):
     assert set(est) == set(exact)
     for term, df in exact.items():
         assert df <= est[term] <= 40
+
+
+def test_counting_paths_agree(spark, lines, listing):
+    broadcast = sorted(tuple(r) for r in text.corpus_term_counts(lines, listing).collect())
+    aggregated_first = sorted(tuple(r) for r in text.corpus_term_counts(lines, listing, max_broadcast_docs=0).collect())
+    assert broadcast == aggregated_first
+    assert broadcast == sorted(tuple(r) for r in text.term_counts(corpus_scan(lines, listing)).collect())
