@@ -2,6 +2,7 @@
 
 import pytest
 
+from tessera.operators import graph as graph_ops
 from tessera.plans import corpus, graph, stations, trees
 
 
@@ -44,3 +45,15 @@ def test_ranking_has_no_single_partition_window_over_rows(spark, data_root):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "rangepartitioning" in plan.lower()
+
+
+def test_pagerank_rounds_reuse_partitioning(spark, data_root):
+    edges = graph.edges(spark, f"{data_root}/sf0.001")
+    prepared = graph_ops.prepare_links(edges)
+    r0 = graph_ops.checkpoint_store(0, prepared.initial_ranks())
+    two = graph_ops.pagerank_step(prepared, graph_ops.pagerank_step(prepared, r0))
+    plan = two._jdf.queryExecution().executedPlan().toString()
+    # Planner-added exchanges: round-0 ranks to their senders, then one aggregation per round.
+    assert plan.count("ENSURE_REQUIREMENTS") == 3
+    assert "InMemoryTableScan" in plan
+    prepared.release()
