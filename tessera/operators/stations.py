@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.parse import fixed_field
+
 # Elevation value that marks an unknown elevation.
 UNKNOWN_ELEVATION = -999.9
+# Begin and end dates of a record: (column, first character, end character), 0-based, end excluded.
+DATE_FIELDS = [("begin_date", 82, 90), ("end_date", 91, 99)]
 
 
 def per_country(stations: DataFrame) -> DataFrame:
@@ -42,3 +46,29 @@ def code_collisions(stations: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"), F.array_sort(F.collect_set("name")).alias("names"))
         .filter(F.col("n") >= 2)
     )
+
+
+def _yyyymmdd(raw):
+    return F.when(raw.rlike("^[0-9]{8}$"), F.try_to_date(raw, "yyyyMMdd"))
+
+
+def active_spans(records: DataFrame) -> DataFrame:
+    """``path, line_no, usaf, begin_date, end_date, active_days, dates_ok`` per station record.
+
+    ``records`` are numbered lines after the preamble. Dates are eight digits
+    (``YYYYMMDD``) that form a real calendar date, else NULL; ``active_days``
+    is end minus begin when both are known; ``dates_ok`` is true when both are
+    known and the end is not before the begin.
+    """
+    dates = {name: _yyyymmdd(fixed_field("line", start, end)) for name, start, end in DATE_FIELDS}
+    out = records.select(
+        "path", "line_no", fixed_field("line", 0, 6).alias("usaf"),
+        dates["begin_date"].alias("begin_date"), dates["end_date"].alias("end_date"),
+    )
+    both = F.col("begin_date").isNotNull() & F.col("end_date").isNotNull()
+    return out.select(
+        "*",
+        F.when(both, F.datediff("end_date", "begin_date")).alias("active_days"),
+        (both & (F.col("end_date") >= F.col("begin_date"))).alias("dates_ok"),
+    )
+

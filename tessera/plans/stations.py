@@ -46,6 +46,11 @@ def usaf_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.code_collisions(station_listing(spark, tables_dir))
 
 
+def station_active_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``path, line_no, usaf, begin_date, end_date, active_days, dates_ok`` per station record."""
+    return ops.active_spans(drop_preamble(_lines(spark, tables_dir), 22))
+
+
 # DuckDB statements stating the same results.
 SKIP_PREAMBLE_CHECK_SQL = SKIP_PREAMBLE_SQL
 STATION_LISTING_SQL = STATIONS_SQL
@@ -62,3 +67,17 @@ USAF_COLLISIONS_SQL = f"""
 SELECT usaf, count(*) AS n, coalesce(list_sort(list(DISTINCT name) FILTER (WHERE name IS NOT NULL)), []) AS names
 FROM ({STATIONS_SQL}) WHERE usaf IS NOT NULL GROUP BY usaf HAVING count(*) >= 2
 """
+_BEGIN = "CASE WHEN length(line) >= 90 THEN nullif(trim(substr(line, 83, 8)), '') END"
+_END = "CASE WHEN length(line) >= 99 THEN nullif(trim(substr(line, 92, 8)), '') END"
+ACTIVE_SPANS_SQL = f"""
+WITH d AS (
+  SELECT path, line_no, CASE WHEN length(line) >= 6 THEN nullif(trim(substr(line, 1, 6)), '') END AS usaf,
+    CASE WHEN regexp_matches({_BEGIN}, '^[0-9]{{8}}$') THEN CAST(try_strptime({_BEGIN}, '%Y%m%d') AS DATE) END AS begin_date,
+    CASE WHEN regexp_matches({_END}, '^[0-9]{{8}}$') THEN CAST(try_strptime({_END}, '%Y%m%d') AS DATE) END AS end_date
+  FROM station_lines WHERE line_no > 22)
+SELECT path, line_no, usaf, begin_date, end_date,
+  CASE WHEN begin_date IS NOT NULL AND end_date IS NOT NULL
+       THEN CAST(date_diff('day', begin_date, end_date) AS INTEGER) END AS active_days,
+  coalesce(begin_date IS NOT NULL AND end_date IS NOT NULL AND end_date >= begin_date, false) AS dates_ok
+FROM d
+"""

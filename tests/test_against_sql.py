@@ -51,6 +51,7 @@ FAST = [
     (stations.stations_per_country, stations.PER_COUNTRY_SQL),
     (stations.elevation_extremes_per_country, stations.ELEVATION_EXTREMES_SQL),
     (stations.usaf_collisions, stations.USAF_COLLISIONS_SQL),
+    (stations.station_active_spans, stations.ACTIVE_SPANS_SQL),
     (jobs.genus_count_job, jobs.GENUS_COUNT_JOB_SQL),
     (jobs.genus_max_height_job, jobs.GENUS_MAX_HEIGHT_JOB_SQL),
     (jobs.year_districts_job, jobs.YEAR_DISTRICTS_JOB_SQL),

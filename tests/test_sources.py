@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import stations as station_ops
 from tessera.sources import corpus, edges, lines, results, stations, trees
 
 
@@ -160,3 +161,12 @@ def test_delimited_fields_by_position(spark):
     df = spark.createDataFrame([("f", "a|1| 2.5 |x"), ("f", "b||NaN"), ("f", "#skip")], "path string, line string")
     got = trees.parse_delimited(df, [("k", 0, "string"), ("i", 1, "int"), ("d", 2, "double"), ("t", 3, "string")], sep="|").collect()
     assert [tuple(r) for r in got] == [("a", 1, 2.5, "x"), ("b", None, None, None), ("#skip", None, None, None)]
+
+
+def test_station_spans(spark):
+    # Made-up records: a valid span, an impossible date, an end before the begin, a short line.
+    base = "000042 99999 NAME                          FR      XXXX  +00.000 +000.000 +0012.5"
+    rows = [(1, base + " 20000101 20000301"), (2, base + " 20260230 20270101"), (3, base + " 20100101 20000101"), (4, "000042 99999 SHORT")]
+    df = spark.createDataFrame([("s", n, x) for n, x in rows], "path string, line_no long, line string")
+    got = [(r.line_no, r.active_days, r.dates_ok, r.begin_date is None) for r in station_ops.active_spans(df).orderBy("line_no").collect()]
+    assert got == [(1, 60, True, False), (2, None, False, True), (3, -3653, False, False), (4, None, False, True)]
