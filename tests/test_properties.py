@@ -13,7 +13,8 @@ SETTINGS = settings(max_examples=5, deadline=None, suppress_health_check=list(He
 
 nodes = st.sampled_from(["a", "b", "c", "01", "1", "z"])
 edge_lists = st.lists(st.tuples(nodes, nodes), min_size=1, max_size=12)
-words = st.sampled_from(["Fox", "fox", "hen's", "café", "RED", "a-b", "42", "", "K\u212aelvin"]  # an ASCII K, then the Kelvin sign (a separator))
+# "K\u212aelvin" is an ASCII K, then the Kelvin sign (a separator), then "elvin".
+words = st.sampled_from(["Fox", "fox", "hen's", "café", "RED", "a-b", "42", "", "K\u212aelvin"])
 doc_texts = st.lists(st.lists(words, max_size=6).map(" ".join), min_size=1, max_size=4)
 
 
