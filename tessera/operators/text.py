@@ -146,13 +146,22 @@ def vocabulary(counts: DataFrame, n_docs: Column | int) -> DataFrame:
     )
 
 
-def document_stats(docs_listed: DataFrame, lines: DataFrame, counts: DataFrame) -> DataFrame:
+def line_counts(lines: DataFrame, listing: DataFrame) -> DataFrame:
+    """``doc_id, n_lines`` of listed documents with lines.
+
+    Lines are counted per file first (partial aggregation), so only one row per
+    file meets the listing.
+    """
+    per_path = lines.groupBy("path").agg(F.count("*").alias("n_lines"))
+    return per_path.join(documents(listing), "path").groupBy("doc_id").agg(F.sum("n_lines").alias("n_lines"))
+
+
+def document_stats(docs_listed: DataFrame, per_doc_lines: DataFrame, counts: DataFrame) -> DataFrame:
     """Per listed document: ``doc_id, n_lines, n_tokens, n_terms, no_tokens``.
 
     ``docs_listed`` has one row per document (``doc_id``), so documents without
-    lines or tokens get zeros.
+    lines or tokens get zeros; ``per_doc_lines`` is ``doc_id, n_lines``.
     """
-    per_doc_lines = lines.groupBy("doc_id").agg(F.count("*").alias("n_lines"))
     per_doc_terms = counts.groupBy("doc_id").agg(F.sum("n").alias("n_tokens"), F.count("*").alias("n_terms"))
     base = docs_listed.select("doc_id").distinct()
     out = base.join(per_doc_lines, "doc_id", "left").join(per_doc_terms, "doc_id", "left")

@@ -119,9 +119,9 @@ def corpus_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``doc_id, n_lines, n_tokens, n_terms, no_tokens`` for every listed document."""
-    docs = corpus_docs(spark, tables_dir)
-    listed = corpus_source.documents(_listing(spark, tables_dir))
-    return text.document_stats(listed, docs, _counts(spark, tables_dir))
+    listing = _listing(spark, tables_dir)
+    per_doc_lines = text.line_counts(table(spark, tables_dir, "corpus_lines"), listing)
+    return text.document_stats(corpus_source.documents(listing), per_doc_lines, _counts(spark, tables_dir))
 
 
 def term_search(spark: SparkSession, tables_dir: str, q: str = DEFAULT_QUERY) -> DataFrame:

@@ -107,8 +107,9 @@ def test_search_ignores_case_and_punctuation(spark):
 
 
 def test_document_stats_zero_for_empty_files(spark, lines, listing):
-    docs = corpus_scan(lines, listing)
-    got = {r.doc_id: r for r in text.document_stats(documents(listing), docs, text.term_counts(docs)).collect()}
+    counts = text.term_counts(corpus_scan(lines, listing))
+    stats = text.document_stats(documents(listing), text.line_counts(lines, listing), counts)
+    got = {r.doc_id: r for r in stats.collect()}
     assert got["empty.txt"].n_lines == 0 and got["empty.txt"].no_tokens
     assert got["d3"].n_lines == 1 and got["d3"].n_tokens == 0 and got["d3"].no_tokens
     assert got["d1"].n_terms == 3 and not got["d1"].no_tokens
