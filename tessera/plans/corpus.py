@@ -25,8 +25,14 @@ def _listing(spark, tables_dir):
 
 
 def corpus_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines of the listed documents: ``doc_id, text``."""
-    return corpus_source.corpus_scan(table(spark, tables_dir, "corpus_lines"), _listing(spark, tables_dir))
+    """Lines of the listed documents: ``doc_id, text``.
+
+    The listing is broadcast after counting it (up to ``MAX_BROADCAST_DOCS``
+    documents); a larger one is met with a sort-merge semi join.
+    """
+    listing = _listing(spark, tables_dir)
+    small = corpus_source.documents(listing).count() <= text.MAX_BROADCAST_DOCS
+    return corpus_source.corpus_scan(table(spark, tables_dir, "corpus_lines"), listing, broadcast_listing=small)
 
 
 def n_docs(spark: SparkSession, tables_dir: str):
