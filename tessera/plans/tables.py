@@ -1,4 +1,4 @@
-"""Loading the stored line tables of a folder."""
+"""Loading the stored tables of a folder."""
 
 from __future__ import annotations
 
@@ -6,15 +6,5 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` of ``tables_dir``.
-
-    A table stored as fewer row groups than the session has cores cannot be
-    split further by the scan; such a table is spread round-robin over the
-    cores so per-line work (tokenizing, parsing) runs in parallel. Tables with
-    enough splits, as any large table has, are read as they are.
-    """
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    """The Parquet table ``name`` of ``tables_dir``."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
