@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.plans.storage import scratch_path
+from tessera.plans.storage import scratch_path, stored
 from tessera.plans.tables import table
 
 HASH_BITS = 63
@@ -55,7 +55,7 @@ def split_buckets(sizes: DataFrame, limit: int) -> DataFrame:
         done = buckets if done is None else done.unionByName(buckets)
         over = nodes.filter(~F.col("fits") & (F.col("depth") == deepest)).select(F.col("prefix").alias("cell"))
         if over.isEmpty():
-            return done.checkpoint()
+            return done
         at_cell = sizes.withColumn("cell", _prefix(F.col("hash"), F.lit(deepest)))
         open_rows = at_cell.join(over, "cell", "left_semi").drop("cell").checkpoint()
         # The next pass starts below the cells that are known to be too large.
@@ -71,7 +71,9 @@ def shard_documents(docs: DataFrame, limit: int) -> DataFrame:
     """
     rows = docs.drop("shard", "n_bytes").withColumn("n_bytes", F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)).cast("bigint"))
     rows = rows.withColumn("_hash", _hash(rows))
-    buckets = split_buckets(rows.select(F.col("_hash").alias("hash"), F.col("n_bytes").alias("bytes")), limit)
+    sizes = rows.select(F.col("_hash").alias("hash"), F.col("n_bytes").alias("bytes"))
+    # Files have a known size, so that Spark can broadcast a small directory instead of moving all texts.
+    buckets = stored(split_buckets(sizes, limit), "buckets")
     shallowest = buckets.agg(F.coalesce(F.min("depth"), F.lit(0))).first()[0]
     directory = buckets.select(
         _prefix(F.col("first"), F.lit(shallowest)).alias("_entry"), F.col("first").alias("_first"), F.col("last").alias("_last"),
