@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.links import linked
 from tessera.operators.components import connected_components
 from tessera.plans.storage import stored
 from tessera.plans.tables import table
@@ -110,7 +111,7 @@ def _to_leaders(members: DataFrame, keys: list[str], forest: Forest) -> DataFram
     # Three standard deviations of the estimate on either side.
     spread = 3 * (0.25 / (forest.trees * forest.depth)) ** 0.5
     close = min(0.95, forest.similarity + 0.05)
-    linked = max(0.0, forest.similarity + close - spread - 1 - spread)
+    related = max(0.0, forest.similarity + close - spread - 1 - spread)
 
     def walk(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         run, ids, sketches, n = None, [], np.zeros((64, forest.trees * forest.depth), np.uint8), 0
@@ -122,7 +123,7 @@ def _to_leaders(members: DataFrame, keys: list[str], forest: Forest) -> DataFram
                     run, ids, n = key, [], 0
                 own = np.frombuffer(sketch, np.uint8)
                 alike = (sketches[:n] == own).mean(1) if n else np.zeros(0)
-                rows += [(prefix, text_id, ids[i], b"") for i in np.flatnonzero(alike >= linked)]
+                rows += [(prefix, text_id, ids[i], b"") for i in np.flatnonzero(alike >= related)]
                 if not (alike >= close).any():
                     if n == len(sketches):
                         sketches = np.concatenate([sketches, np.zeros_like(sketches)])
@@ -180,35 +181,13 @@ def compare_groups(texts: DataFrame, forest: Forest, block: int = 1000) -> DataF
     keyed = pairs.withColumn("a", F.least("own", "other")).withColumn("b", F.greatest("own", "other")).drop("other", "blocks")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        first = group[group["own"] == group["a"].iloc[0]]
-        second = first if group["a"].iloc[0] == group["b"].iloc[0] else group[group["own"] == group["b"].iloc[0]]
-        names = [*first["text_id"], *([] if second is first else second["text_id"])]
+        a, b = group["a"].iloc[0], group["b"].iloc[0]
+        group = group.rename(columns={"text_id": "name"})
+        first, second = group[group["own"] == a], None if a == b else group[group["own"] == b]
         grams = [ngrams(t, forest.words) for t in first["text"]]
-        others = grams if second is first else [ngrams(t, forest.words) for t in second["text"]]
-        if not len(grams) or not len(others):
-            return pd.DataFrame([], columns=["text_id", "links", "leader"])
-        shift = 0 if second is first else len(first)
-        copies, weights = first["copies"].to_numpy(), second["copies"].to_numpy()
-        links, leader = np.zeros(len(names), np.int64), np.arange(len(names))
-
-        def find(i: int) -> int:
-            while leader[i] != i:
-                leader[i] = leader[leader[i]]
-                i = leader[i]
-            return i
-
-        for i, met in enumerate(_links_between(grams, others, forest.similarity)):
-            if second is first:
-                met[i] = False
-            else:
-                links[shift:][met] += copies[i]
-            links[i] += weights[met].sum()
-            top = find(i)
-            for j in np.flatnonzero(met) + shift:
-                if leader[j] != top:
-                    leader[find(j)] = top
-        rows = [(names[i], n, names[find(i)]) for i, n in enumerate(links) if n]
-        return pd.DataFrame(rows, columns=["text_id", "links", "leader"])
+        others = grams if second is None else [ngrams(t, forest.words) for t in second["text"]]
+        met = _links_between(grams, others, forest.similarity) if grams and others else []
+        return linked(first, second, met).rename(columns={"name": "text_id"})
 
     return keyed.groupBy("component", "a", "b").applyInPandas(compare, "text_id binary, links bigint, leader binary")
 
