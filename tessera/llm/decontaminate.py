@@ -64,8 +64,9 @@ class _Templates:
         tokens = _TOKEN.findall(text)
         if len(self.known) > 1_000_000:
             self.known.clear()
-        for t in set(tokens) - self.known.keys():
-            self.known[t] = self._code(t)
+        for t in set(tokens):
+            if t not in self.known:
+                self.known[t] = self._code(t)
         codes = np.fromiter(map(self.known.__getitem__, tokens), np.uint64, len(tokens))
         kinds = (codes & np.uint64(7)).astype(np.int8)
         inner = kinds != _MARK

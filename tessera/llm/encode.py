@@ -86,7 +86,7 @@ class Encoder:
         words = list(chain.from_iterable(parts))
         if len(self.number) > KNOWN_WORDS or self.ids.nbytes > 64 * KNOWN_WORDS:
             self._forget()
-        new = list(set(words) - self.number.keys())
+        new = [w for w in set(words) if w not in self.number]
         if new:
             self._learn(new)
         which = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
