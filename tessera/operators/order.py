@@ -2,8 +2,9 @@
 
 ``with_position`` range-partitions the rows on the order, numbers them inside
 each partition, and adds the row counts of the earlier partitions, which come
-from a table with one row per partition. No step holds more than one
-partition's rows, so it scales with the cluster.
+from a table with one row per partition. The partitioned rows are stored first:
+a second computation could cut the ranges elsewhere, and its counts would not fit.
+No step holds more than one partition's rows, so it scales with the cluster.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.plans.storage import checkpoint_dir
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -19,8 +22,9 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position", ty
 
     The rows come back in that order.
     """
+    checkpoint_dir(df.sparkSession)
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_row_id", F.monotonically_increasing_id())
+    tagged = ranged.withColumn("_row_id", F.monotonically_increasing_id()).checkpoint()
     part = F.shiftright(F.col("_row_id"), _ROW_BITS).alias("_part")
     counts = tagged.groupBy(part).agg(F.count("*").alias("_n"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

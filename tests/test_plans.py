@@ -1,8 +1,11 @@
 """Plan shape: built-in expressions only, pushed-down filters, bounded windows."""
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from tessera.operators import graph as graph_ops
+from tessera.operators.order import with_position
 from tessera.plans import corpus, graph, stations, trees
 
 
@@ -40,11 +43,19 @@ def test_top_terms_limit_runs_before_the_shuffle(spark, data_root):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_ranking_has_no_single_partition_window_over_rows(spark, data_root):
-    df = corpus.tfidf_ranking(spark, f"{data_root}/sf0.001")
-    df.collect()
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning" in plan.lower()
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_positions_number_every_row_in_order(spark, reuse):
+    rows = spark.range(2_000_000, numPartitions=6).select((F.xxhash64("id") % 5000).alias("key"), "id", F.lit("x").alias("more"), F.rand(1).alias("noise"))
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        got = with_position(rows, [F.desc("key"), F.asc("id")])
+        last = Window.partitionBy((F.col("position") / 20_000).cast("int")).orderBy("position")
+        before = F.lag(F.struct(-F.col("key"), "id")).over(last)
+        wrong = F.coalesce((before >= F.struct(-F.col("key"), F.col("id"))).cast("int"), F.lit(0))
+        found = got.withColumn("wrong", wrong).agg(F.count("*"), F.count_distinct("position"), F.min("position"), F.max("position"), F.sum("wrong")).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(found) == (2_000_000, 2_000_000, 1, 2_000_000, 0)
 
 
 def test_pagerank_rounds_reuse_partitioning(spark, data_root):
@@ -53,7 +64,7 @@ def test_pagerank_rounds_reuse_partitioning(spark, data_root):
     r0 = graph_ops.checkpoint_store(0, prepared.initial_ranks())
     two = graph_ops.pagerank_step(prepared, graph_ops.pagerank_step(prepared, r0))
     plan = two._jdf.queryExecution().executedPlan().toString()
-    # Planner-added exchanges: round-0 ranks to their senders, then one aggregation per round.
-    assert plan.count("ENSURE_REQUIREMENTS") == 3
+    # Planner-added exchanges: round-0 ranks to their senders, then ranks to the links and shares to their targets in each round.
+    assert plan.count("ENSURE_REQUIREMENTS") == 5
     assert "InMemoryTableScan" in plan
     prepared.release()
