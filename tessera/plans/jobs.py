@@ -3,12 +3,19 @@
 Each stage is written to its own folder and read back before the next stage
 uses it. That cuts lineage, survives executor loss, and lets a stopped run
 resume from the last complete stage. A stage folder holds attempts
-(``attempt=<id>``); an attempt is complete once its ``_SUCCESS`` marker is
-written. A resumed run adds new attempts and never deletes earlier output.
+(``attempt=<number>``); an attempt is complete once its ``_SUCCESS`` marker is
+written, and readers take the newest complete one.
+
+A ``run_`` or ``merge_`` job starts a new run folder (``run=<number>``) inside the
+output folder, so its result takes the place of all earlier ones, whoever wrote
+them. ``finish_tfidf`` and ``continue_pagerank`` work inside one run folder, which
+``last_run`` finds. Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +26,9 @@ from tessera.plans.corpus import SCORES_SQL, TERM_COUNTS_SQL
 from tessera.plans.storage import scratch_path
 from tessera.plans.tables import table
 from tessera.plans.trees import DISTRICTS_PER_YEAR_SQL, TREES_SQL
-from tessera.sources.corpus import corpus_size, documents
+from tessera.sources.corpus import corpus_scan_files, corpus_size, documents
 from tessera.sources.edges import parse_edges
-from tessera.sources.results import complete_attempt, read_results, write_results, write_stage
+from tessera.sources.results import complete_attempt, new_folder, newest_folder, read_results, write_results, write_stage
 from tessera.sources.trees import parse_trees
 
 COUNTS_SCHEMA = "doc_id string, term string, n bigint"
@@ -52,9 +59,9 @@ def read_stage(spark: SparkSession, stage_dir: str, schema: str) -> DataFrame:
     return read_results(spark, path, schema)
 
 
-def _report(spark: SparkSession, df: DataFrame, out_dir: str, schema: str) -> DataFrame:
-    write_results(df, out_dir)
-    return read_results(spark, out_dir, schema)
+def last_run(spark: SparkSession, out_dir: str) -> str:
+    """The newest run folder of ``out_dir``; ``out_dir`` itself if stages were saved there directly."""
+    return newest_folder(spark, out_dir, "run") or out_dir
 
 
 # ---------------------------------------------------------------- TF-IDF
@@ -100,8 +107,22 @@ def _n(n_docs):
 
 def run_tfidf_job(spark: SparkSession, lines: DataFrame, listing: DataFrame, out_dir: str) -> DataFrame:
     """Corpus to sorted scores, saving every stage under ``out_dir``."""
-    save_corpus_counts(spark, lines, listing, out_dir)
-    return finish_tfidf(spark, out_dir, corpus_size(listing).scalar())
+    run_dir = new_folder(spark, out_dir, "run")
+    save_corpus_counts(spark, lines, listing, run_dir)
+    return finish_tfidf(spark, run_dir, corpus_size(listing).scalar())
+
+
+def run_tfidf_folder_job(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """The scores of the text files in ``folder``, which alone says which documents there are.
+
+    Every file whose name doesn't start with '.' or '_' is a document, also an empty one; subfolders are not.
+    """
+    lines = corpus_scan_files(spark, folder)
+    names = [name for path in lines.inputFiles() if (name := unquote(path.rsplit("/", 1)[-1]))]
+    run_dir = new_folder(spark, out_dir, "run")
+    _stage(spark, spark.createDataFrame([(n,) for n in names], "doc_id string"), f"{run_dir}/docs", "doc_id string")
+    _stage(spark, text.term_counts(lines), f"{run_dir}/counts", COUNTS_SCHEMA)
+    return finish_tfidf(spark, run_dir, len(names))
 
 
 def merge_counts(spark: SparkSession, saved_dir: str, batch_docs: DataFrame, batch_counts: DataFrame, out_dir: str) -> DataFrame:
@@ -110,14 +131,16 @@ def merge_counts(spark: SparkSession, saved_dir: str, batch_docs: DataFrame, bat
     A document of the batch replaces its saved counts entirely; N counts each
     document id once. Running the same merge again gives the same rows.
     """
+    saved_dir = last_run(spark, saved_dir)
+    run_dir = new_folder(spark, out_dir, "run")
     saved_docs = read_stage(spark, f"{saved_dir}/docs", "doc_id string")
     saved_counts = read_stage(spark, f"{saved_dir}/counts", COUNTS_SCHEMA)
     new_ids = batch_docs.select("doc_id").distinct()
     docs = saved_docs.unionByName(new_ids).distinct()
     counts = saved_counts.join(new_ids, "doc_id", "left_anti").unionByName(batch_counts.select("doc_id", "term", "n"))
-    _stage(spark, docs, f"{out_dir}/docs", "doc_id string")
-    _stage(spark, counts, f"{out_dir}/counts", COUNTS_SCHEMA)
-    return finish_tfidf(spark, out_dir)
+    _stage(spark, docs, f"{run_dir}/docs", "doc_id string")
+    _stage(spark, counts, f"{run_dir}/counts", COUNTS_SCHEMA)
+    return finish_tfidf(spark, run_dir)
 
 
 # ---------------------------------------------------------------- PageRank
@@ -178,14 +201,15 @@ def continue_pagerank(
 
 def run_pagerank_job(spark: SparkSession, edges: DataFrame, out_dir: str, iterations: int = 30, damping: float = 0.85) -> DataFrame:
     """Edges to sorted ranks, saving adjacency lists and every round under ``out_dir``."""
-    write_stage(graph.adjacency(edges).select("node", "targets"), f"{out_dir}/links")
-    mult = _stage(spark, graph.edge_multiplicity(edges), f"{out_dir}/edge_counts", EDGE_COUNTS_SCHEMA)
-    return continue_pagerank(spark, mult, out_dir, iterations, damping)
+    run_dir = new_folder(spark, out_dir, "run")
+    write_stage(graph.adjacency(edges).select("node", "targets"), f"{run_dir}/links")
+    mult = _stage(spark, graph.edge_multiplicity(edges), f"{run_dir}/edge_counts", EDGE_COUNTS_SCHEMA)
+    return continue_pagerank(spark, mult, run_dir, iterations, damping)
 
 
 def merge_edges(spark: SparkSession, saved_dir: str, new_edges: DataFrame, out_dir: str) -> DataFrame:
     """Append new edges to saved edge counts (repeats add up) into ``out_dir``."""
-    saved = read_stage(spark, f"{saved_dir}/edge_counts", EDGE_COUNTS_SCHEMA)
+    saved = read_stage(spark, f"{last_run(spark, saved_dir)}/edge_counts", EDGE_COUNTS_SCHEMA)
     merged = saved.unionByName(graph.edge_multiplicity(new_edges)).groupBy("src", "dst").agg(F.sum("m").alias("m"))
     return _stage(spark, merged, f"{out_dir}/edge_counts", EDGE_COUNTS_SCHEMA)
 
@@ -196,20 +220,20 @@ def merge_edges(spark: SparkSession, saved_dir: str, new_edges: DataFrame, out_d
 def run_genus_count_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Trees per genus in genus order: writes and returns ``genus, n, position``."""
     report = order_by_key(tree_ops.count_by(parse_trees(lines, ["genus"]), "genus"), "genus")
-    return _report(spark, report, out_dir, "genus string, n bigint, position bigint")
+    return _stage(spark, report, out_dir, "genus string, n bigint, position bigint")
 
 
 def run_genus_max_height_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Greatest height per genus, floored at 0: ``genus, highest, position``."""
     highest = tree_ops.highest_by(parse_trees(lines, ["genus", "height"]), "genus", "height", 0.0)
-    return _report(spark, order_by_key(highest, "genus"), out_dir, "genus string, highest double, position bigint")
+    return _stage(spark, order_by_key(highest, "genus"), out_dir, "genus string, highest double, position bigint")
 
 
 def run_year_districts_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Districts per planting year, comma-joined in the file: ``year, districts, position``."""
     lists = tree_ops.list_by(parse_trees(lines, ["year", "district"]), "year", "district", "districts")
     report = order_by_key(lists.select("year", "districts"), "year")
-    return _report(spark, report, out_dir, "year int, districts array<int>, position bigint")
+    return _stage(spark, report, out_dir, "year int, districts array<int>, position bigint")
 
 
 # ---------------------------------------------------------------- bound to a folder of tables
@@ -246,7 +270,7 @@ def result_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Term counts written as tab-separated part files; returns the written ``line``s."""
     lines, listing = table(spark, tables_dir, "corpus_lines"), table(spark, tables_dir, "corpus_listing")
     out = write_results(text.corpus_term_counts(lines, listing), scratch_path(spark, "term-counts"))
-    return spark.read.text(out).select(F.col("value").alias("line"))
+    return spark.read.text(out, lineSep="\n").select(F.col("value").alias("line"))
 
 
 # DuckDB statements stating the same results.

@@ -60,21 +60,34 @@ def write_results(df: DataFrame, path: str, partition_by: str | None = None) ->
 
 
 def write_stage(df: DataFrame, stage_dir: str) -> str:
-    """Write ``df`` as a new attempt of a stage: ``<stage_dir>/attempt=<id>``.
+    """Write ``df`` as a new attempt of a stage: ``<stage_dir>/attempt=<number>-<id>``.
 
-    Earlier attempts, complete or not, stay as they are; ``complete_attempt``
-    finds a finished one.
+    It takes the place of earlier attempts for every reader; their files stay.
     """
-    return write_results(df, f"{stage_dir.rstrip('/')}/attempt={uuid.uuid4().hex}")
+    return write_results(df, new_folder(df.sparkSession, stage_dir, "attempt"))
+
+
+def new_folder(spark: SparkSession, parent: str, kind: str) -> str:
+    """A path ``<parent>/<kind>=<number>-<id>`` that sorts after all others of its kind."""
+    found = _named(spark, parent, f"{kind}=*")
+    last = int(found[-1].rsplit("=", 1)[1].split("-")[0]) if found else 0
+    return f"{parent.rstrip('/')}/{kind}={last + 1:08d}-{uuid.uuid4().hex[:12]}"
+
+
+def newest_folder(spark: SparkSession, parent: str, kind: str) -> str | None:
+    """The path that ``new_folder`` gave last of those that exist."""
+    return next(reversed(_named(spark, parent, f"{kind}=*")), None)
+
+
+def _named(spark: SparkSession, parent: str, pattern: str) -> list[str]:
+    path, fs = _fs(spark, f"{parent.rstrip('/')}/{pattern}")
+    return sorted(str(status.getPath().toString()) for status in fs.globStatus(path) or [])
 
 
 def complete_attempt(spark: SparkSession, stage_dir: str) -> str | None:
-    """A finished attempt of a stage (one with its ``_SUCCESS`` marker), or None."""
-    pattern, fs = _fs(spark, f"{stage_dir.rstrip('/')}/attempt=*/_SUCCESS")
-    found = fs.globStatus(pattern)
-    if not found:
-        return None
-    return sorted(str(st.getPath().getParent().toString()) for st in found)[0]
+    """The newest finished attempt of a stage (one with its ``_SUCCESS`` marker), or None."""
+    found = _named(spark, stage_dir, "attempt=*/_SUCCESS")
+    return found[-1].rsplit("/", 1)[0] if found else None
 
 
 def read_results(
@@ -111,7 +124,7 @@ def read_results(
         else:
             value = raw.try_cast(field.dataType)
         cols.append(value.alias(field.name))
-    raw = spark.read.text(paths)
+    raw = spark.read.text(paths, lineSep="\n")  # a carriage return is part of its value
     if where is not None:
         raw = raw.filter(where)
     return raw.select(*cols)
@@ -134,7 +147,7 @@ def read_result_folders(spark: SparkSession, paths: list[str]) -> DataFrame:
     for p in paths:
         parts = F.split(F.col("value"), "\t", 2)
         frames.append(
-            spark.read.text(p).select(
+            spark.read.text(p, lineSep="\n").select(
                 F.lit(p).alias("source"), F.get(parts, 0).alias("key"), F.get(parts, 1).alias("value")
             )
         )

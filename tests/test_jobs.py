@@ -5,7 +5,7 @@ import math
 from tessera.operators import graph
 from tessera.plans import jobs, quarantine
 from tessera.sources import edges as edge_source
-from tessera.sources.results import complete_attempt, read_results
+from tessera.sources.results import complete_attempt, read_results, write_stage
 
 
 def test_edge_validation_writes_quarantine_and_edges(spark, out_dir):
@@ -61,3 +61,30 @@ def test_merge_replaces_resent_documents(spark, out_dir):
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in merged.collect())
     idf = {r.term: r.idf for r in merged.select("term", "idf").distinct().collect()}
     assert abs(idf["x"] - math.log10(3 / 1)) < 1e-12
+
+
+def test_second_run_takes_the_place_of_the_first(spark, out_dir):
+    listing = spark.createDataFrame([("c/a", "file")], "path string, kind string")
+    for word in ("old", "new"):
+        lines = spark.createDataFrame([("c/a", word)], "path string, line string")
+        assert [r.term for r in jobs.run_tfidf_job(spark, lines, listing, f"{out_dir}/text").collect()] == [word]
+        edges = spark.createDataFrame([(word, word)], "src string, dst string")
+        assert [r.node for r in jobs.run_pagerank_job(spark, edges, f"{out_dir}/graph", 2).collect()] == [word]
+        trees = spark.createDataFrame([("t", f"(1, 2);7;{word};sp")], "path string, line string")
+        assert [r.genus for r in jobs.run_genus_count_job(spark, trees, f"{out_dir}/trees").collect()] == [word]
+    assert [r.term for r in jobs.finish_tfidf(spark, jobs.last_run(spark, f"{out_dir}/text")).collect()] == ["new"]
+
+
+def test_folder_job_counts_every_file(spark, tmp_path):
+    folder = tmp_path / "texts"
+    (folder / "sub").mkdir(parents=True)
+    for name, content in {"a b+c%d.txt": "Hello hello there", "été!": "hello", "empty": "", "_hidden": "hello"}.items():
+        (folder / name).write_text(content)
+    got = {(r.doc_id, r.term): (r.n, r.idf) for r in jobs.run_tfidf_folder_job(spark, str(folder), str(tmp_path / "out")).collect()}
+    assert got.keys() == {("a b+c%d.txt", "hello"), ("a b+c%d.txt", "there"), ("été!", "hello")}
+    assert got["a b+c%d.txt", "hello"][0] == 2 and abs(got["été!", "hello"][1] - math.log10(3 / 2)) < 1e-12
+
+
+def test_carriage_returns_survive(spark, out_dir):
+    df = spark.createDataFrame([("a\rb", "c\r")], "x string, y string")
+    assert read_results(spark, write_stage(df, out_dir), "x string, y string").collect() == df.collect()

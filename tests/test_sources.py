@@ -151,9 +151,7 @@ def test_stage_attempts_keep_earlier_output(spark, tmp_path):
     first = results.write_stage(df, stage)
     second = results.write_stage(df, stage)
     assert first != second and os.path.isdir(first.removeprefix("file:"))
-    assert results.complete_attempt(spark, stage) in {first, second} or results.complete_attempt(spark, stage).endswith(
-        (first.rsplit("/", 1)[-1], second.rsplit("/", 1)[-1])
-    )
+    assert results.complete_attempt(spark, stage).endswith(second.rsplit("/", 1)[-1])
 
 
 def test_delimited_fields_by_position(spark):
