@@ -13,11 +13,10 @@ The PageRank variant here follows the edge-list jobs it replaces:
 
 The loop runs over a flat link table built once: one row per distinct
 (src, dst) with its weight ``multiplicity / out_degree``, checkpointed, then
-cached hash-partitioned on src. A round's new ranks come out of an
-aggregation partitioned on the node, so the next round joins them with the
-cached links in place: neither side moves. Senders with very many targets
-are kept apart and spread over many partitions; their few rank rows are
-broadcast to them. Rounds are checkpointed (or written) to cut lineage.
+cached hash-partitioned on the sender and a salt. A sender has one salt for every
+``SENDER_CHUNK`` targets, so the links of a node with very many targets are spread
+over many tasks. In a round only ranks and shares move: each rank goes to the
+salts of its node, and the shares are summed by target.
 """
 
 from __future__ import annotations
@@ -25,17 +24,16 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.cache import cache_partitioned
 from tessera.operators.order import top_k, with_position
+from tessera.operators.skew import spread_join
+from tessera.plans.storage import checkpoint_dir
 
-# Distinct targets per salt bucket of one sender.
+# Distinct targets of one sender in a task's share of its links.
 SENDER_CHUNK = 100_000
-# Largest number of split senders whose ranks are broadcast to their links.
-MAX_BROADCAST_SENDERS = 1_000_000
 # Rounds between checks of the early-stopping bound.
 CHECK_EVERY = 3
 # Rounds between lineage cuts when only the final ranks are kept.
@@ -90,11 +88,9 @@ def contributions(edges: DataFrame, ranks: DataFrame) -> DataFrame:
 
     A repeated edge gives repeated rows; unranked senders send nothing.
     """
-    deg = out_degrees(edges)
     ranked = ranks.select(F.col("node").alias("src"), "rank")
-    return edges.join(deg, "src").join(ranked, "src").select(
-        "src", "dst", (F.col("rank") / F.col("out_degree")).alias("share")
-    )
+    per_edge = out_degrees(edges).join(ranked, "src").select("src", (F.col("rank") / F.col("out_degree")).alias("share"))
+    return spread_join(edges.select("src", "dst"), per_edge, "src", "dst")
 
 
 def update_ranks(contribs: DataFrame, damping: float = 0.85) -> DataFrame:
@@ -123,86 +119,53 @@ def node_degrees(edges: DataFrame) -> DataFrame:
 class Links:
     """The static part of a PageRank run.
 
-    ``links``: ``src, dst, weight`` of ordinary senders, cached hash-partitioned
-    on ``src``; the previous round's ranks, partitioned on the node by their
-    aggregation, join it without moving.
-    ``hot_links``: the same for senders with more than ``SENDER_CHUNK``
-    distinct targets, spread over many partitions; ``hot_senders`` lists
-    those senders (at most |E| / SENDER_CHUNK rows), so their rank rows can be
-    broadcast to their links.
+    ``links``: ``src, salt, dst, weight``, cached hash-partitioned on (src, salt).
+    ``senders``: ``src, n_salt``, cached hash-partitioned on src, as the ranks are.
     """
 
     links: DataFrame
-    hot_links: DataFrame | None = None
-    hot_senders: DataFrame | None = None
-    broadcast_hot: bool = True
-    stored: DataFrame | None = None
+    senders: DataFrame
 
     def initial_ranks(self) -> DataFrame:
-        """Round 0 from the stored link table: 1.0 for every sender."""
-        return self.stored.select(F.col("src").alias("node")).distinct().select("node", F.lit(1.0).alias("rank"))
+        """Round 0: 1.0 for every sender."""
+        return self.senders.select(F.col("src").alias("node"), F.lit(1.0).alias("rank"))
 
     def release(self) -> None:
-        """Drop the cached link tables once the rounds are stored."""
+        """Drop the cached tables once the rounds are stored."""
         self.links.unpersist()
-        if self.hot_links is not None:
-            self.hot_links.unpersist()
+        self.senders.unpersist()
 
 
-def prepare_links(edges: DataFrame, chunk: int = SENDER_CHUNK, materialize: bool = True) -> Links:
+def prepare_links(edges: DataFrame, chunk: int = SENDER_CHUNK) -> Links:
     """Build the link tables once, partitioned for the per-round join."""
-    return prepare_counted_links(edge_multiplicity(edges), chunk, materialize)
+    return prepare_counted_links(edge_multiplicity(edges), chunk)
 
 
-def prepare_counted_links(mult: DataFrame, chunk: int = SENDER_CHUNK, materialize: bool = True) -> Links:
+def prepare_counted_links(mult: DataFrame, chunk: int = SENDER_CHUNK) -> Links:
     """``prepare_links`` from distinct edges with multiplicity (``src, dst, m``)."""
-    senders = mult.groupBy("src").agg(
-        F.sum("m").alias("out_degree"), F.count("*").alias("n_targets")
-    ).select("src", "out_degree", F.ceil(F.col("n_targets") / chunk).cast("int").alias("n_salt"))
-    links = mult.join(senders, "src").select(
-        "src", "dst", (F.col("m") / F.col("out_degree")).alias("weight"), "n_salt"
+    checkpoint_dir(mult.sparkSession)
+    senders = mult.groupBy("src").agg(F.sum("m").alias("out_degree"), F.count("*").alias("n_targets"))
+    senders = senders.select("src", "out_degree", F.ceil(F.col("n_targets") / chunk).cast("int").alias("n_salt"))
+    salt = F.pmod(F.xxhash64("dst"), F.col("n_salt")).cast("int").alias("salt")
+    weight = (F.col("m") / F.col("out_degree")).alias("weight")
+    links = spread_join(mult.select("src", "dst", "m"), senders, "src", "dst").select("src", salt, "dst", weight)
+    # Stored reliably; a lost cached partition is rebuilt from these files, not from the edge scan.
+    return Links(
+        cache_partitioned(links.checkpoint(), ["src", "salt"]),
+        cache_partitioned(senders.select("src", "n_salt").checkpoint(), ["src"]),
     )
-    if materialize:
-        # Written reliably once; a lost cached partition is rebuilt from these
-        # files, not from the edge scan.
-        links = links.checkpoint(eager=True)
-    hot_senders = links.filter(F.col("n_salt") > 1).select(F.col("src").alias("node")).distinct()
-    if materialize:
-        hot_senders = hot_senders.checkpoint(eager=True)
-    ordinary = cache_partitioned(links.filter(F.col("n_salt") == 1).drop("n_salt"), ["src"])
-    # At most |E| / chunk rows: counting the checkpointed table is cheap.
-    n_hot = hot_senders.count() if materialize else -1
-    if n_hot == 0:
-        return Links(ordinary, stored=links)
-    bucket = F.pmod(F.xxhash64("dst"), F.col("n_salt")).alias("salt")
-    hot = links.filter(F.col("n_salt") > 1).select("src", "dst", "weight", bucket)
-    hot = hot.repartition("src", "salt").drop("salt").persist(StorageLevel.MEMORY_AND_DISK)
-    return Links(ordinary, hot, hot_senders, 0 <= n_hot <= MAX_BROADCAST_SENDERS, links)
 
 
 def pagerank_step(prepared: Links, ranks: DataFrame, damping: float = 0.85) -> DataFrame:
     """One round: the ranks of round k from those of round k-1 (``node, rank``).
 
     Ranks that come straight from the previous round's aggregation are already
-    partitioned on the node, so the join with the ordinary links moves no
-    rows; only the first round after a stored round shuffles the rank vector.
+    partitioned on the node, so they meet the senders without moving.
     """
-    senders = ranks.select(F.col("node").alias("src"), "rank")
-    shares = senders.join(prepared.links.hint("shuffle_hash"), "src").select(
-        "dst", (F.col("rank") * F.col("weight")).alias("share")
-    )
-    if prepared.hot_links is not None:
-        hot_list = F.broadcast(prepared.hot_senders) if prepared.broadcast_hot else prepared.hot_senders
-        hot_ranks = ranks.join(hot_list, "node", "left_semi").select(F.col("node").alias("src"), "rank")
-        # Counted when the links were built: broadcast only below the bound,
-        # otherwise the planner joins by shuffle (the links are spread per bucket).
-        if prepared.broadcast_hot:
-            hot_ranks = F.broadcast(hot_ranks)
-        hot_shares = prepared.hot_links.join(hot_ranks, "src").select(
-            "dst", (F.col("rank") * F.col("weight")).alias("share")
-        )
-        shares = shares.unionByName(hot_shares)
-    return update_ranks(shares, damping)
+    ranked = ranks.select(F.col("node").alias("src"), "rank").join(prepared.senders.hint("shuffle_hash"), "src")
+    salted = ranked.select("src", "rank", F.explode(F.sequence(F.lit(0), F.col("n_salt") - 1)).alias("salt"))
+    shares = salted.join(prepared.links.hint("shuffle_hash"), ["src", "salt"])
+    return update_ranks(shares.select("dst", (F.col("rank") * F.col("weight")).alias("share")), damping)
 
 
 def cache_ranks(ranks: DataFrame) -> DataFrame:
@@ -254,7 +217,7 @@ def run_pagerank(
 
 
 def compare_rounds(previous: DataFrame, current: DataFrame) -> tuple[int, float, float, int]:
-    """(nodes ranked in only one round, largest change, total change, ranked now)."""
+    """(nodes ranked in only one round, largest change, largest relative change, ranked now)."""
     both = previous.select("node", F.col("rank").alias("a")).join(
         current.select("node", F.col("rank").alias("b")), "node", "full"
     )
@@ -262,10 +225,10 @@ def compare_rounds(previous: DataFrame, current: DataFrame) -> tuple[int, float,
     row = both.agg(
         F.sum(F.when(F.col("a").isNull() | F.col("b").isNull(), 1).otherwise(0)).alias("unmatched"),
         F.max(diff).alias("max_diff"),
-        F.sum(diff).alias("l1"),
+        F.max(diff / F.least("a", "b")).alias("max_share"),
         F.count("b").alias("n_now"),
     ).first()
-    return int(row["unmatched"] or 0), float(row["max_diff"] or 0.0), float(row["l1"] or 0.0), int(row["n_now"])
+    return int(row["unmatched"] or 0), float(row["max_diff"] or 0.0), float(row["max_share"] or 0.0), int(row["n_now"])
 
 
 def pagerank(edges: DataFrame, iterations: int = 30, damping: float = 0.85) -> DataFrame:
@@ -347,23 +310,17 @@ def pagerank_converged(edges: DataFrame, epsilon: float = 1e-6, max_rounds: int
 def pagerank_bounded(edges: DataFrame, iterations: int = 30, damping: float = 0.85, rel_error: float = 0.01) -> DataFrame:
     """Ranks of round ``iterations`` within ``rel_error`` relative, often in fewer rounds.
 
-    Once two rounds rank the same node set, every later round ranks that set
-    too, and a round is a contraction by ``d`` in the L1 norm. With total change
-    L1 between the last two rounds, the remaining change to round
-    ``iterations`` is at most ``L1 * d / (1 - d)`` per node, and every rank is at
-    least ``1 - d``; the run stops when that bound is below ``rel_error``.
+    Once two rounds rank the same nodes and no rank changes by more than a share e, each later round
+    changes no rank by more than e either, since every rank is a sum of earlier ranks. The run stops
+    when (1 + e) to the power of the rounds left is within the error.
     """
     prepared = prepare_links(edges)
-    base = 1.0 - damping
 
     def stop(k, prev, cur):
-        # Checking costs a job; the bound holds whenever it is checked.
-        if k % CHECK_EVERY:
+        if k % CHECK_EVERY:  # checking costs a job
             return False
-        unmatched, _, l1, n_now = compare_rounds(prev, cur)
-        if n_now == 0:
-            return True
-        return unmatched == 0 and l1 * damping / base / base <= rel_error / 2
+        unmatched, _, share, n_now = compare_rounds(prev, cur)
+        return n_now == 0 or (unmatched == 0 and (1 + share) ** (iterations - k) - 1 <= rel_error)
 
     store = CachedRounds()
     r0 = checkpoint_store(0, prepared.initial_ranks())

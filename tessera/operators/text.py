@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import ascii_terms, base_name, is_hidden_name
 from tessera.operators.order import top_k, with_position
-from tessera.sources.corpus import corpus_scan, documents
+from tessera.operators.skew import spread_join
+from tessera.sources.corpus import documents
 
 
 def tokenize(docs: DataFrame) -> DataFrame:
@@ -36,26 +37,16 @@ def term_counts(docs: DataFrame) -> DataFrame:
     return tokens.groupBy("doc_id", "term").agg(F.count("*").alias("n"))
 
 
-# Largest listing (documents) broadcast to the line scan.
-MAX_BROADCAST_DOCS = 2_000_000
-
-
-def corpus_term_counts(lines: DataFrame, listing: DataFrame, max_broadcast_docs: int = MAX_BROADCAST_DOCS) -> DataFrame:
+def corpus_term_counts(lines: DataFrame, listing: DataFrame) -> DataFrame:
     """``doc_id, term, n`` straight from ``path, line`` rows and the directory listing.
 
-    The number of documents is checked first (a small job on the listing).
-    Up to ``max_broadcast_docs`` the listing is broadcast to the line scan, so
-    lines are filtered where they are read. Beyond that, tokens are counted
-    per (path, term) first and only those aggregated rows meet the listing,
+    Tokens are counted per (path, term) first; only those rows meet the listing,
     so raw lines are never shuffled to reach it.
     """
-    docs = documents(listing)
-    if docs.count() <= max_broadcast_docs:
-        return term_counts(corpus_scan(lines, listing, broadcast_listing=True))
     readable = lines.filter(~is_hidden_name(base_name("path")))
     tokens = readable.select("path", F.explode(ascii_terms("line")).alias("term"))
     per_path = tokens.groupBy("path", "term").agg(F.count("*").alias("n"))
-    listed = per_path.join(docs, "path")
+    listed = spread_join(per_path, documents(listing), "path", "term")
     return listed.groupBy("doc_id", "term").agg(F.sum("n").alias("n"))
 
 
@@ -81,14 +72,14 @@ def inverse_doc_frequency(doc_freq: DataFrame, n_docs: Column | int) -> DataFram
 
 def term_frequency(counts: DataFrame) -> DataFrame:
     """``doc_id, term, n, tf`` with ``tf = n / tokens of the document``."""
-    return counts.join(doc_lengths(counts), "doc_id").select(
+    return spread_join(counts, doc_lengths(counts), "doc_id", "term").select(
         "doc_id", "term", "n", (F.col("n") / F.col("n_tokens")).alias("tf")
     )
 
 
 def score_terms(tf: DataFrame, idf: DataFrame) -> DataFrame:
     """Join term frequencies with idf on term: adds ``idf`` and ``tfidf``."""
-    return tf.join(idf, "term").select(*tf.columns, "idf", (F.col("tf") * F.col("idf")).alias("tfidf"))
+    return spread_join(tf, idf.select("term", "idf"), "term", "doc_id").select(*tf.columns, "idf", (F.col("tf") * F.col("idf")).alias("tfidf"))
 
 
 def tfidf_from_counts(counts: DataFrame, n_docs: Column | int) -> DataFrame:

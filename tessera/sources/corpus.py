@@ -25,19 +25,17 @@ def corpus_size(listing: DataFrame) -> DataFrame:
     return documents(listing).agg(F.count("*").alias("n_docs"))
 
 
-def corpus_scan(lines: DataFrame, listing: DataFrame, broadcast_listing: bool = False) -> DataFrame:
+def corpus_scan(lines: DataFrame, listing: DataFrame) -> DataFrame:
     """Lines of the documents: ``doc_id, text``, one row per line, repeats kept.
 
     The cheap name test runs first, at the scan; the semi join then keeps only
-    paths listed as documents. The listing has one row per file; with
-    ``broadcast_listing`` (for a listing whose size was checked) it is sent to
-    every task, otherwise adaptive execution broadcasts it when it is small and
-    splits skewed paths when it is not.
+    paths listed as documents. Spark broadcasts the listing when it is small and
+    splits the lines of a very large file when it is not.
     """
     name = base_name("path")
     candidates = lines.filter(~is_hidden_name(name))
     paths = documents(listing).select("path")
-    kept = candidates.join(F.broadcast(paths) if broadcast_listing else paths, "path", "left_semi")
+    kept = candidates.join(paths, "path", "left_semi")
     return kept.select(base_name("path").alias("doc_id"), F.col("line").alias("text"))
 
 

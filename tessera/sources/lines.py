@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One row per line of the text files under ``path``: ``path, line``.
 
@@ -41,14 +42,13 @@ def read_numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame
     earlier = Window.partitionBy("path").orderBy("block_start").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    # One row per file split: bounded by the number of splits, so it is broadcast.
     offsets = splits.select(
         "path",
         "block_start",
         "first_id",
         F.coalesce(F.sum("n_rows").over(earlier), F.lit(0)).alias("lines_before"),
     )
-    return tagged.join(F.broadcast(offsets), ["path", "block_start"]).select(
+    return tagged.join(offsets, ["path", "block_start"]).select(
         "path",
         (F.col("lines_before") + (F.col("row_id") - F.col("first_id")) + 1).alias("line_no"),
         "line",

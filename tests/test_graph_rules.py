@@ -64,7 +64,7 @@ def test_salted_senders_give_same_ranks(spark):
     e = spark.createDataFrame(pairs, "src string, dst string")
     plain = graph.prepare_links(e)
     salted = graph.prepare_links(e, chunk=7)
-    assert salted.hot_senders.count() == 1 and plain.hot_links is None
+    assert salted.senders.filter("n_salt > 1").count() == 1 and plain.senders.filter("n_salt > 1").count() == 0
     r0 = graph.initial_ranks(e)
     _, a, _ = graph.run_pagerank(plain, r0, 10)
     _, b, _ = graph.run_pagerank(salted, r0, 10)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import sketches, text
+from tessera.operators.skew import spread_join
 from tessera.sources.corpus import corpus_scan, corpus_size, documents
 
 
@@ -126,7 +127,22 @@ def test_count_min_never_underestimates(spark):
 
 
 def test_counting_paths_agree(spark, lines, listing):
-    broadcast = sorted(tuple(r) for r in text.corpus_term_counts(lines, listing).collect())
-    aggregated_first = sorted(tuple(r) for r in text.corpus_term_counts(lines, listing, max_broadcast_docs=0).collect())
-    assert broadcast == aggregated_first
-    assert broadcast == sorted(tuple(r) for r in text.term_counts(corpus_scan(lines, listing)).collect())
+    by_path = sorted(tuple(r) for r in text.corpus_term_counts(lines, listing).collect())
+    by_document = sorted(tuple(r) for r in text.term_counts(corpus_scan(lines, listing)).collect())
+    assert by_path == by_document
+    assert by_path == sorted(tuple(r) for r in text.term_counts(corpus_scan(lines, listing)).collect())
+
+
+def test_frequent_keys_are_split(spark):
+    rows = spark.range(64_000).selectExpr("if(id % 2 = 0, 'common', cast(id as string)) AS term", "id AS doc_id")
+    lookup = rows.select("term").distinct().selectExpr("term", "length(term) AS size")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = spread_join(rows, lookup, "term", "doc_id")
+        tasks = [r["count"] for r in got.filter("term = 'common'").groupBy(F.spark_partition_id()).count().collect()]
+        assert got.count() == 64_000 and got.columns == ["term", "doc_id", "size"]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert len(tasks) > 3 and max(tasks) < 20_000
