@@ -130,7 +130,6 @@ def test_counting_paths_agree(spark, lines, listing):
     by_path = sorted(tuple(r) for r in text.corpus_term_counts(lines, listing).collect())
     by_document = sorted(tuple(r) for r in text.term_counts(corpus_scan(lines, listing)).collect())
     assert by_path == by_document
-    assert by_path == sorted(tuple(r) for r in text.term_counts(corpus_scan(lines, listing)).collect())
 
 
 def test_frequent_keys_are_split(spark):
