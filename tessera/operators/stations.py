@@ -55,20 +55,31 @@ def _yyyymmdd(raw):
 def active_spans(records: DataFrame) -> DataFrame:
     """``path, line_no, usaf, begin_date, end_date, active_days, dates_ok`` per station record.
 
-    ``records`` are numbered lines after the preamble. Dates are eight digits
+    ``records`` are numbered lines after the preamble; other columns of theirs are kept at the end. Dates are eight digits
     (``YYYYMMDD``) that form a real calendar date, else NULL; ``active_days``
     is end minus begin when both are known; ``dates_ok`` is true when both are
     known and the end is not before the begin.
     """
     dates = {name: _yyyymmdd(fixed_field("line", start, end)) for name, start, end in DATE_FIELDS}
+    others = [c for c in records.columns if c not in ("path", "line_no", "line")]
     out = records.select(
         "path", "line_no", fixed_field("line", 0, 6).alias("usaf"),
-        dates["begin_date"].alias("begin_date"), dates["end_date"].alias("end_date"),
+        dates["begin_date"].alias("begin_date"), dates["end_date"].alias("end_date"), *others,
     )
     both = F.col("begin_date").isNotNull() & F.col("end_date").isNotNull()
     return out.select(
-        "*",
+        "path", "line_no", "usaf", "begin_date", "end_date",
         F.when(both, F.datediff("end_date", "begin_date")).alias("active_days"),
         (both & (F.col("end_date") >= F.col("begin_date"))).alias("dates_ok"),
+        *others,
     )
 
+
+def coverage_per_year(spans: DataFrame) -> DataFrame:
+    """``country, year, n_stations`` from ``active_spans`` with ``country``.
+
+    A record counts once in every calendar year from its begin to its end, both included; records whose
+    dates can't be used are left out.
+    """
+    years = F.explode(F.sequence(F.year("begin_date"), F.year("end_date"))).alias("year")
+    return spans.filter("dates_ok").select("country", years).groupBy("country", "year").agg(F.count("*").alias("n_stations"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import ascii_terms, base_name, is_hidden_name
 from tessera.operators.order import top_k, with_position
 from tessera.operators.skew import spread_join
+from tessera.plans.storage import checkpoint_dir
 from tessera.sources.corpus import documents
 
 
@@ -182,3 +183,21 @@ def search(scores: DataFrame, terms: DataFrame) -> DataFrame:
         F.sum("tfidf").alias("score"), F.count("*").cast("int").alias("matched")
     )
     return with_position(per_doc, [F.desc("score"), F.asc("doc_id")])
+
+
+def collocations(docs: DataFrame) -> DataFrame:
+    """``term, next_term, n, pmi`` of every pair of tokens that follow each other in a line of ``docs``.
+
+    ``pmi`` is ``log10(n * T / (a * b))`` with T all pairs, a those starting with ``term`` and b those ending
+    with ``next_term``; it is above 0 for pairs that are more frequent than chance would have them.
+    """
+    checkpoint_dir(docs.sparkSession)
+    terms = docs.select(ascii_terms("text").alias("t")).filter(F.size("t") > 1)
+    pairs = terms.select(F.explode(F.arrays_zip(F.slice("t", 1, F.size("t") - 1).alias("a"), F.slice("t", 2, F.size("t") - 1).alias("b"))).alias("p"))
+    counts = pairs.groupBy(F.col("p.a").alias("term"), F.col("p.b").alias("next_term")).agg(F.count("*").alias("n")).checkpoint()
+    total = counts.agg(F.sum("n")).first()[0]
+    starts = counts.groupBy("term").agg(F.sum("n").alias("a"))
+    ends = counts.groupBy("next_term").agg(F.sum("n").alias("b"))
+    both = spread_join(spread_join(counts, starts, "term", "next_term"), ends, "next_term", "term")
+    chance = F.col("a").cast("double") * F.col("b")
+    return both.select("term", "next_term", "n", F.log10(F.col("n") * F.lit(float(total or 0)) / chance).alias("pmi"))

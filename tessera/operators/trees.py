@@ -80,3 +80,26 @@ def duplicate_ids(records_with_line: DataFrame, key: str = "object_id") -> DataF
         .agg(F.count("*").alias("n"), F.count_distinct("line").alias("n_distinct"))
         .filter(F.col("n") >= 2)
     )
+
+
+def estimate_heights(trees: DataFrame) -> DataFrame:
+    """Heights of unmeasured trees from the least-squares line of their genus over trunk circumference.
+
+    ``trees`` has ``genus, height, circumference`` and any others; values count as measured above 0. Returns
+    the rows without a height, with ``circumference`` null if it isn't measured, ``n_fitted`` trees behind the line
+    and the ``estimate``, null without a circumference or with fewer than two different ones behind the line.
+    """
+    measured = trees.select(
+        *[c for c in trees.columns if c not in ("height", "circumference")],
+        *[F.when(F.col(c) > 0, F.col(c)).alias(c) for c in ("height", "circumference")],
+        F.coalesce(F.concat(F.lit("="), "genus"), F.lit("")).alias("_genus"),
+    )
+    pairs = measured.filter("height IS NOT NULL AND circumference IS NOT NULL").groupBy("_genus")
+    lines = pairs.agg(
+        F.count("*").alias("n"), (F.min("circumference") < F.max("circumference")).alias("sloped"),
+        F.regr_slope("height", "circumference").alias("slope"), F.regr_intercept("height", "circumference").alias("intercept"),
+    )
+    fitted = measured.filter("height IS NULL").join(lines, "_genus", "left")
+    estimate = F.when(F.col("sloped"), F.col("intercept") + F.col("slope") * F.col("circumference"))
+    n_fitted = F.coalesce("n", F.lit(0).cast("bigint")).alias("n_fitted")
+    return fitted.select(*[c for c in trees.columns if c != "height"], n_fitted, estimate.alias("estimate"))

@@ -39,6 +39,11 @@ def corpus_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corpus_docs(spark, tables_dir)
 
 
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``term, next_term, n, pmi`` of all word pairs that stand side by side."""
+    return text.collocations(corpus_docs(spark, tables_dir))
+
+
 def corpus_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: ``n_docs``."""
     return corpus_source.corpus_size(_listing(spark, tables_dir))
@@ -216,3 +221,11 @@ WITH q AS (SELECT DISTINCT lower(unnest(regexp_extract_all('{DEFAULT_QUERY}', '[
            FROM ({TFIDF_SCORES_SQL}) JOIN q USING (term) GROUP BY doc_id)
 SELECT doc_id, score, matched, row_number() OVER (ORDER BY score DESC, doc_id) AS position FROM s
 """
+COLLOCATIONS_SQL = f"""
+WITH lines AS (SELECT list_transform(regexp_extract_all(text, '[A-Za-z]+'), lambda x: lower(x)) AS t FROM ({CORPUS_SCAN_SQL})),
+pairs AS (SELECT unnest(list_zip(t[:-2], t[2:])) AS p FROM lines WHERE len(t) > 1),
+counts AS (SELECT p[1] AS term, p[2] AS next_term, count(*) AS n FROM pairs GROUP BY ALL)
+SELECT term, next_term, n, log10(n * (SELECT sum(n) FROM counts)::DOUBLE
+       / (sum(n) OVER (PARTITION BY term)::DOUBLE * sum(n) OVER (PARTITION BY next_term))) AS pmi
+FROM counts
+"""

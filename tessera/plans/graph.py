@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import graph, sketches
+from tessera.operators import components, graph, sketches
 from tessera.operators.order import top_k
+from tessera.operators.skew import spread_join
 from tessera.plans.quarantine import run_edge_validation_job
 from tessera.plans.storage import scratch_path
 from tessera.plans.tables import table
@@ -45,6 +46,13 @@ def initial_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.initial_ranks(edges(spark, tables_dir))
 
 
+def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``node, component, n_nodes``: the smallest node that edges lead to in either direction, and how many do."""
+    parts = components.connected_components(edges(spark, tables_dir)).checkpoint()
+    sizes = parts.groupBy("component").agg(F.count("*").alias("n_nodes"))
+    return spread_join(parts, sizes, "component", "node").select("node", "component", "n_nodes")
+
+
 def node_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``node, out_degree, in_degree``."""
     return graph.node_degrees(edges(spark, tables_dir))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tessera.functions.parse import fixed_field
 from tessera.operators import stations as ops
 from tessera.plans.quarantine import run_station_validation_job
 from tessera.plans.storage import scratch_path
@@ -46,6 +48,12 @@ def usaf_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.code_collisions(station_listing(spark, tables_dir))
 
 
+def station_coverage_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``country, year, n_stations``: the records in operation in each year."""
+    records = drop_preamble(_lines(spark, tables_dir), 22).withColumn("country", F.nullif(fixed_field("line", 43, 45), F.lit("")))
+    return ops.coverage_per_year(ops.active_spans(records))
+
+
 def station_active_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``path, line_no, usaf, begin_date, end_date, active_days, dates_ok`` per station record."""
     return ops.active_spans(drop_preamble(_lines(spark, tables_dir), 22))
@@ -81,3 +89,8 @@ SELECT path, line_no, usaf, begin_date, end_date,
   coalesce(begin_date IS NOT NULL AND end_date IS NOT NULL AND end_date >= begin_date, false) AS dates_ok
 FROM d
 """
+STATION_COVERAGE_SQL = f"""
+SELECT s.country, CAST(y.year AS INTEGER) AS year, count(*) AS n_stations
+FROM ({ACTIVE_SPANS_SQL}) a JOIN ({STATIONS_SQL}) s USING (path, line_no), range(1, 10000) y(year)
+WHERE a.dates_ok AND y.year BETWEEN year(a.begin_date) AND year(a.end_date) GROUP BY ALL
+"""

@@ -22,6 +22,7 @@ FAST = [
     (corpus.corpus_vocabulary, corpus.VOCABULARY_SQL),
     (corpus.document_stats, corpus.DOCUMENT_STATS_SQL),
     (corpus.term_search, corpus.TERM_SEARCH_SQL),
+    (corpus.collocations, corpus.COLLOCATIONS_SQL),
     (graph.edge_list_scan, graph.EDGE_LIST_SCAN_SQL),
     (graph.edge_validation, graph.EDGE_VALIDATION_CHECK_SQL),
     (graph.adjacency_list, graph.ADJACENCY_SQL),
@@ -52,6 +53,8 @@ FAST = [
     (stations.elevation_extremes_per_country, stations.ELEVATION_EXTREMES_SQL),
     (stations.usaf_collisions, stations.USAF_COLLISIONS_SQL),
     (stations.station_active_spans, stations.ACTIVE_SPANS_SQL),
+    (stations.station_coverage_per_year, stations.STATION_COVERAGE_SQL),
+    (trees.height_estimates, trees.HEIGHT_ESTIMATES_SQL),
     (jobs.genus_count_job, jobs.GENUS_COUNT_JOB_SQL),
     (jobs.genus_max_height_job, jobs.GENUS_MAX_HEIGHT_JOB_SQL),
     (jobs.year_districts_job, jobs.YEAR_DISTRICTS_JOB_SQL),

@@ -3,6 +3,7 @@
 import random
 
 from tessera.operators.components import connected_components
+from tessera.plans import graph
 
 
 def expected(edges):
@@ -26,3 +27,13 @@ def test_text_nodes_and_no_edges(spark):
     df = spark.createDataFrame([("b", "a"), ("c", "b"), ("e", "d")], "src string, dst string")
     assert {r.node: r.component for r in connected_components(df).collect()} == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "d"}
     assert connected_components(df.limit(0)).count() == 0
+
+
+def test_stored_edges(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    want = expected([tuple(r) for r in graph.edges(spark, tables).distinct().collect()])
+    sizes = {}
+    for component in want.values():
+        sizes[component] = sizes.get(component, 0) + 1
+    got = graph.connected_components(spark, tables).collect()
+    assert {r.node: (r.component, r.n_nodes) for r in got} == {n: (c, sizes[c]) for n, c in want.items()}
