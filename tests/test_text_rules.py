@@ -145,3 +145,13 @@ def test_frequent_keys_are_split(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert len(tasks) > 3 and max(tasks) < 20_000
+
+
+def test_known_scores_of_a_novel(spark):
+    # A word that is 360 of a novel's 32,291 tokens and missing from the only other document.
+    rows = [("novel", "buck", 360), ("novel", "other words", 31_931), ("second", "more words", 121_840)]
+    scores = text.tfidf_from_counts(spark.createDataFrame(rows, "doc_id string, term string, n long"), 2)
+    got = scores.filter("term = 'buck'").first()
+    assert got.tf == pytest.approx(0.011148617261775727, rel=1e-12)
+    assert got.idf == pytest.approx(0.3010299956639812, rel=1e-12)
+    assert got.tfidf == pytest.approx(0.003356068205971733, rel=1e-12)
