@@ -18,7 +18,7 @@ from tessera.sources.trees import parse_trees, validate_trees
 
 EDGE_CHECK_SCHEMA = "path string, line string, reason string"
 TREE_CHECK_SCHEMA = "path string, line string, n_fields int, problems array<string>"
-STATION_CHECK_SCHEMA = "path string, line_no bigint, problems array<string>"
+STATION_CHECK_SCHEMA = "path string, line_no bigint, problems array<string>, line string"
 
 
 def _stored_last(schema: str) -> str:
@@ -60,5 +60,6 @@ def run_tree_validation_job(spark: SparkSession, lines: DataFrame, out_dir: str)
 
 
 def run_station_validation_job(spark: SparkSession, numbered: DataFrame, out_dir: str) -> DataFrame:
-    """Label station records after the preamble and write the flagged ones as a quarantine."""
-    return _write_checked(spark, validate_stations(numbered), F.size("problems") > 0, out_dir, STATION_CHECK_SCHEMA)
+    """Label station records after the preamble and write the flagged ones, line included, as a quarantine."""
+    checked = _write_checked(spark, validate_stations(numbered), F.size("problems") > 0, out_dir, STATION_CHECK_SCHEMA)
+    return checked.drop("line")

@@ -44,7 +44,7 @@ def parse_stations(numbered: DataFrame, preamble: int = PREAMBLE_LINES) -> DataF
 
 
 def validate_stations(numbered: DataFrame, preamble: int = PREAMBLE_LINES) -> DataFrame:
-    """Records with their failed checks: ``path, line_no, problems``.
+    """Records with their failed checks: ``path, line_no, problems, line``.
 
     'short' under 81 characters; 'elevation' when characters 74-81 exist, are
     not blank and are not a signed decimal; 'usaf' when characters 0-6 are not
@@ -58,7 +58,7 @@ def validate_stations(numbered: DataFrame, preamble: int = PREAMBLE_LINES) -> Da
         F.when(~F.substring(line, 1, 6).rlike("^[0-9]{6}$"), F.lit("usaf")),
     )
     return skip_preamble(numbered, preamble).select(
-        "path", "line_no", F.array_compact(checks).alias("problems")
+        "path", "line_no", F.array_compact(checks).alias("problems"), "line"
     )
 
 

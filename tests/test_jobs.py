@@ -88,3 +88,13 @@ def test_folder_job_counts_every_file(spark, tmp_path):
 def test_carriage_returns_survive(spark, out_dir):
     df = spark.createDataFrame([("a\rb", "c\r")], "x string, y string")
     assert read_results(spark, write_stage(df, out_dir), "x string, y string").collect() == df.collect()
+
+
+def test_station_quarantine_holds_the_records(spark, out_dir):
+    # Made-up records, one deliberately short.
+    rows = [("s", 23, "12a456 99999 SHORT"), ("s", 24, "000042 99999 " + "NAME".ljust(29) + " FR" + " " * 28 + "+0012.5 20000101 20201231")]
+    lines = spark.createDataFrame(rows, "path string, line_no long, line string")
+    checked = quarantine.run_station_validation_job(spark, lines, out_dir)
+    assert checked.columns == ["path", "line_no", "problems"] and checked.count() == 2
+    flagged = read_results(spark, f"{out_dir}/checked", "path string, line_no bigint, problems array<string>, line string", where="status = 'flagged'")
+    assert [(r.line_no, r.line) for r in flagged.collect()] == [(23, rows[0][2])]
