@@ -20,7 +20,8 @@ def test_components(spark):
     star = [(1000, 1001 + i) for i in range(300)]
     edges = path + star + [(pick.randrange(2000, 3000), pick.randrange(2000, 3000)) for _ in range(550)] + [(5000, 5000), (300, 299)]
     df = spark.createDataFrame([*edges, (None, 7), (8, None)], "src long, dst long")
-    assert {r.node: r.component for r in connected_components(df).collect()} == expected(edges)
+    for last_edges in (1_000_000, 200, 0):
+        assert {r.node: r.component for r in connected_components(df, last_edges).collect()} == expected(edges)
 
 
 def test_text_nodes_and_no_edges(spark):
