@@ -106,7 +106,8 @@ def _signed(texts: DataFrame, forest: Forest) -> DataFrame:
 def _to_leaders(members: DataFrame, keys: list[str], forest: Forest) -> DataFrame:
     """Walk texts in order of ``keys``; link each to the leaders of its run that may share a close text with it.
 
-    A text that no leader resembles closely becomes a leader itself, a row with itself as ``leader``.
+    Of leaders that hang together already, one link is enough, so a run has fewer links than texts. A text
+    that no leader resembles closely becomes a leader itself, a row with itself as ``leader``.
     """
     # Three standard deviations of the estimate on either side.
     spread = 3 * (0.25 / (forest.trees * forest.depth)) ** 0.5
@@ -115,6 +116,7 @@ def _to_leaders(members: DataFrame, keys: list[str], forest: Forest) -> DataFram
 
     def walk(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         run, ids, sketches, n = None, [], np.zeros((64, forest.trees * forest.depth), np.uint8), 0
+        part = np.zeros(64, np.int64)  # the leaders that hang together have the same number
         for frame in frames:
             rows = []
             for prefix, salt, text_id, sketch in frame[["prefix", "salt", "text_id", "sketch"]].itertuples(index=False):
@@ -123,11 +125,14 @@ def _to_leaders(members: DataFrame, keys: list[str], forest: Forest) -> DataFram
                     run, ids, n = key, [], 0
                 own = np.frombuffer(sketch, np.uint8)
                 alike = (sketches[:n] == own).mean(1) if n else np.zeros(0)
-                rows += [(prefix, text_id, ids[i], b"") for i in np.flatnonzero(alike >= related)]
+                parts, at = np.unique(part[:n][alike >= related], return_index=True)
+                rows += [(prefix, text_id, ids[i], b"") for i in np.flatnonzero(alike >= related)[at]]
+                if len(parts) > 1:
+                    part[:n][np.isin(part[:n], parts)] = parts[0]
                 if not (alike >= close).any():
                     if n == len(sketches):
-                        sketches = np.concatenate([sketches, np.zeros_like(sketches)])
-                    sketches[n] = own
+                        sketches, part = np.concatenate([sketches, np.zeros_like(sketches)]), np.concatenate([part, part])
+                    sketches[n], part[n] = own, parts[0] if len(parts) else n
                     ids.append(text_id)
                     n += 1
                     rows.append((prefix, text_id, text_id, sketch))
@@ -189,7 +194,8 @@ def compare_groups(texts: DataFrame, forest: Forest, block: int = 1000) -> DataF
         met = _links_between(grams, others, forest.similarity) if grams and others else []
         return linked(first, second, met).rename(columns={"name": "text_id"})
 
-    return keyed.groupBy("component", "a", "b").applyInPandas(compare, "text_id binary, links bigint, leader binary")
+    # Dealt by pair of blocks: the join above has put each component in one place.
+    return keyed.repartition("component", "a", "b").groupBy("component", "a", "b").applyInPandas(compare, "text_id binary, links bigint, leader binary")
 
 
 def near_copies(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
