@@ -128,7 +128,9 @@ def near_vectors(vectors: DataFrame, lines: Lines = Lines()) -> DataFrame:
             return linked(own, own[:0], [])
         return linked(own[first], own[~first], _collisions(np.stack(block["unit"][first]), np.stack(block["unit"][~first]), lines))
 
-    found = stored(keyed.groupBy(*group, "a", "b").applyInPandas(compare, "name bigint, links bigint, leader bigint"), "vector-links")
+    # Dealt by pair of blocks: the join above has put each label in one place.
+    dealt = keyed.repartition(*group, "a", "b").groupBy(*group, "a", "b")
+    found = stored(dealt.applyInPandas(compare, "name bigint, links bigint, leader bigint"), "vector-links")
     links = found.groupBy(F.col("name").alias("row")).agg(F.sum("links").alias("links"))
     connected = connected_components(found.select(F.col("name").alias("src"), F.col("leader").alias("dst"))).withColumnRenamed("node", "row")
     joined = rows.select("row", "vec_id").join(links, "row", "left").join(connected, "row", "left").checkpoint()
