@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.plans.storage import scratch_path, stored
+from tessera.plans.storage import checkpoint_dir, scratch_path, stored
 from tessera.plans.tables import table
 
 HASH_BITS = 63
@@ -33,6 +33,7 @@ def split_buckets(sizes: DataFrame, limit: int) -> DataFrame:
     A bucket of one hash can't split: if its rows exceed the limit together, they need ``parts`` shards;
     a single larger document has one of its own.
     """
+    checkpoint_dir(sizes.sparkSession)
     depth, open_rows, done = 0, sizes, None
     while True:
         deepest = min(depth + STEP, HASH_BITS)
