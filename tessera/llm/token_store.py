@@ -43,38 +43,44 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.frombuffer(data, "<u4").astype(np.int64)
 
 
-def compress(ids: np.ndarray, ends: np.ndarray, base: int, least: int = 32) -> tuple[np.ndarray, ...]:
+def compress(ids: np.ndarray, ends: np.ndarray, base: int, least: int = 128) -> tuple[np.ndarray, ...]:
     """Replace pairs until none occurs ``least`` times: symbols, symbols per document, rules and their lengths.
 
-    Each pass takes all pairs at least a quarter as frequent as the most frequent one. Occurrences that
+    Each pass takes all pairs at least a 32nd as frequent as the most frequent one. Occurrences that
     overlap are replaced from the left.
     """
-    symbols = ids.astype(np.int64)
+    symbols = ids.astype(np.uint32)
     last = np.zeros(len(symbols), bool)  # the last symbol of its document
     last[ends[ends > 0] - 1] = True
     left, right, expanded = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    draw, pair_of = np.random.default_rng(3), np.zeros(1 << _BUCKET_BITS, np.int64)
     while len(symbols) > 1:
-        pairs = (symbols[:-1] << 32) | symbols[1:]
-        bucket = ((pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _BUCKET_BITS)).astype(np.int64)
+        # Pairs are counted by a hash, drawn anew in each pass; a pair stands for its bucket, others wait.
+        mix = np.uint32(2 * draw.integers(2**31) + 1)
+        bucket = (symbols[:-1] * mix + symbols[1:]) * np.uint32(0x85EBCA6B) >> np.uint32(32 - _BUCKET_BITS)
         bucket[last[:-1]] = 1 << _BUCKET_BITS
         sizes = np.bincount(bucket, minlength=(1 << _BUCKET_BITS) + 1)
         sizes[-1] = 0
-        limit = max(least, int(sizes.max()) // 4)
-        at = np.flatnonzero(sizes[bucket] >= limit)
-        found, which, counts = np.unique(pairs[at], return_inverse=True, return_counts=True)
-        often = counts >= (limit if (counts >= limit).any() else least)
-        if not often.any():
+        at = np.flatnonzero((sizes >= max(least, int(sizes.max()) // 32))[bucket])
+        own, pairs = bucket[at], symbols[at].astype(np.int64) << 32 | symbols[at + 1]
+        pair_of[own] = pairs
+        same = pair_of[own] == pairs
+        at, own = at[same], own[same]
+        often = np.flatnonzero(np.bincount(own, minlength=1) >= least)
+        if not len(often):
             break
-        rule = np.where(often, np.cumsum(often) - 1, -1)[which]
+        number = np.full(1 << _BUCKET_BITS, -1)
+        number[often] = np.arange(len(often))
+        rule, found = number[own], pair_of[often]
         at, rule = at[rule >= 0], rule[rule >= 0]
         run = np.concatenate([[0], np.cumsum(np.diff(at) > 1)])  # overlapping places follow each other
         first = np.flatnonzero(np.concatenate([[True], np.diff(run) > 0]))
         keep = (np.arange(len(at)) - first[run]) % 2 == 0
         at, rule = at[keep], rule[keep]
         new = base + len(left)
-        size = lambda s: np.where(s < base, 1, np.append(expanded, 1)[np.clip(s - base, 0, len(expanded))])
-        a, b = found[often] >> 32, found[often] & 0xFFFFFFFF
-        left, right, expanded = np.append(left, a), np.append(right, b), np.append(expanded, size(a) + size(b))
+        a, b = found >> 32, found & 0xFFFFFFFF
+        size = _sizes(a, base, expanded) + _sizes(b, base, expanded)
+        left, right, expanded = np.append(left, a), np.append(right, b), np.append(expanded, size)
         symbols[at] = new + rule
         last[at] = last[at + 1]
         stay = np.ones(len(symbols), bool)
@@ -84,25 +90,37 @@ def compress(ids: np.ndarray, ends: np.ndarray, base: int, least: int = 32) -> t
     return symbols, np.diff(symbol_ends, prepend=0), left, right, expanded
 
 
-def expand(symbols: np.ndarray, base: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _sizes(symbols: np.ndarray, base: int, expanded: np.ndarray) -> np.ndarray:
+    """How many ids each symbol stands for."""
+    return np.append(expanded, 1)[np.where(symbols < base, len(expanded), symbols.astype(np.int64) - base)]
+
+
+def expand(symbols: np.ndarray, base: int, left: np.ndarray, right: np.ndarray, expanded: np.ndarray) -> np.ndarray:
     """The ids that ``symbols`` stand for."""
-    while (rule := symbols >= base).any():
-        at = np.arange(len(symbols)) + np.cumsum(rule) - rule
-        out = np.empty(len(symbols) + int(rule.sum()), np.int64)
-        out[at[~rule]] = symbols[~rule]
-        out[at[rule]] = left[symbols[rule] - base]
-        out[at[rule] + 1] = right[symbols[rule] - base]
-        symbols = out
-    return symbols
+    rules = base + np.arange(len(left))  # all rules are written out once, the deeper ones in several passes
+    while (inner := rules >= base).any():
+        at = np.arange(len(rules)) + np.cumsum(inner) - inner
+        longer = np.empty(len(rules) + int(inner.sum()), np.int64)
+        longer[at[~inner]] = rules[~inner]
+        longer[at[inner]], longer[at[inner] + 1] = left[rules[inner] - base], right[rules[inner] - base]
+        rules = longer
+    sizes = _sizes(symbols, base, expanded)
+    out = np.repeat(symbols, sizes)
+    starts = np.cumsum(sizes) - sizes
+    written = np.cumsum(expanded) - expanded
+    for size in np.unique(expanded):
+        own = np.flatnonzero((sizes == size) & (symbols >= base))
+        places = np.arange(size)
+        out[starts[own, None] + places] = rules[written[symbols[own].astype(np.int64) - base][:, None] + places]
+    return out
 
 
 def expand_range(symbols: np.ndarray, base: int, left: np.ndarray, right: np.ndarray, expanded: np.ndarray, start: int, stop: int) -> np.ndarray:
     """Ids ``start`` to ``stop`` (excluded) of a document, expanding only the symbols that cover them."""
-    sizes = np.where(symbols < base, 1, np.append(expanded, 1)[np.clip(symbols - base, 0, len(expanded))])
-    after = np.cumsum(sizes)
+    after = np.cumsum(_sizes(symbols, base, expanded))
     a, b = np.searchsorted(after, start, "right"), np.searchsorted(after, stop, "left") + 1
     skipped = int(after[a - 1]) if a else 0
-    return expand(symbols[a:b], base, left, right)[start - skipped : stop - skipped]
+    return expand(symbols[a:b], base, left, right, expanded)[start - skipped : stop - skipped]
 
 
 def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int = 0, base: int = 1 << 17, block_tokens: int = 1_000_000) -> None:
@@ -156,7 +174,7 @@ def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFr
         for batch in batches:
             for b in batch.to_pylist():
                 counts, base = _unpacked(b["token_counts"]), b["base"]
-                ids = expand(_unpacked(b["symbols"]), base, _unpacked(b["left"]), _unpacked(b["right"])).astype("<u4")
+                ids = expand(np.frombuffer(b["symbols"], "<u4"), base, *(_unpacked(b[c]) for c in ("left", "right", "expanded")))
                 ends = np.cumsum(counts)
                 own = [ids[e - n : e] for e, n in zip(ends.tolist(), counts.tolist())]
                 columns = [
