@@ -24,6 +24,17 @@ def test_copies_and_changed_values(spark):
     assert {r.item_id for r in found} == {7, 10} and all(r.changed > 0 and r.share > 0.9 for r in found)
 
 
+def leaks(spark, question, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = remove_leaks(docs, spark.createDataFrame([(1, question)], "item_id long, text string"))
+    return {*range(len(texts))} - {r.doc_id for r in kept.collect()}
+
+
+def test_questions_of_numbers_and_names(spark):
+    total = "Evaluate the sum 3 + 7 + 11 + 15 + 19 + 23 + 27 + 31 + 35."
+    assert leaks(spark, total, [f"Now: {total} Good luck", "Evaluate the sum 2 + 4 + 6 + 8 + 10 + 12 + 14 + 16", "3 5 7 9 11 13 15 17 19"]) == {0}
+
+
 def test_empty_tables(spark):
     docs, items = tables(spark, [QUESTION])
     assert remove_leaks(docs, items.limit(0)).count() == 1
