@@ -4,6 +4,7 @@ Texts become templates: numbers, names (capitalised words inside a sentence) and
 after a number turn into typed placeholders. Runs of template words and of the words as
 they stand are joined by their hash. A document holds a question if most of the question's
 runs occur in it, with each value of a placeholder standing for one value of the question.
+Questions shorter than a run are looked for as a whole, word for word.
 """
 
 from __future__ import annotations
@@ -26,7 +27,9 @@ UNITS = frozenset(
     "mm cm m km g kg mg t l ml s ms min h hours minutes seconds days weeks months years meters metres kilometers "
     "kilometres miles feet inches pounds grams kilograms tons liters litres dollars cents euros usd eur percent degrees".split()
 )
-_TOKEN = re.compile(r"[.!?:\n]|[0-9]+(?:[.,][0-9]+)*|[^\W_0-9]+")
+# Scripts written without blanks (Thai to Khmer, Japanese, Chinese): each character counts as a word.
+_JOINED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3041-\u30fa\u30fc-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_TOKEN = re.compile(rf"[.!?:\n]|[0-9]+(?:[.,][0-9]+)*|[{_JOINED}]|[^\W_0-9{_JOINED}]+")
 _ASCII_TOKEN = re.compile(r"[.!?:\n]|[0-9]+(?:[.,][0-9]+)*|[A-Za-z]+")
 # Kinds of tokens, kept in the last bits of their hashes.
 _PLAIN, _CAPITAL, _NUMBER, _UNIT, _MARK = range(5)
@@ -101,8 +104,8 @@ _RUNS = "text_id binary, place int, size int, run bigint, open boolean, n_runs i
 def _runs(texts: DataFrame, words: int, wanted: dict[int, np.ndarray] | None = None) -> DataFrame:
     """Runs of ``texts`` (``text_id, text``) as templates, with the values of their placeholders, and word for word.
 
-    Runs of placeholders in the main say nothing as templates and are given word for word only.
-    ``wanted`` has a filter of run hashes for each size of run to look for.
+    Runs of placeholders in the main say nothing as templates and are given word for word only; a text shorter
+    than a run is one run. ``wanted`` has a filter of run hashes for each size of run to look for.
     """
     shared = None if wanted is None else texts.sparkSession.sparkContext.broadcast(wanted)
 
@@ -123,6 +126,11 @@ def _runs(texts: DataFrame, words: int, wanted: dict[int, np.ndarray] | None = N
                     for i in np.flatnonzero(which if filters is None else which & _among(runs, filters[words])).tolist():
                         own = np.flatnonzero(slots[i : i + words]).tolist() if codes is template else []
                         rows.append((text_id, i, words, int(runs[i]), bool(is_open[i]), n_runs, n_open, [tokens[i + k].lower() for k in own]))
+                for size in [len(plain)] if filters is None else filters:
+                    if 0 < size < words:
+                        runs = _hashes(plain, size)
+                        found = runs if filters is None else runs[_among(runs, filters[size])]
+                        rows += [(text_id, 0, size, run, False, 1, 0, []) for run in np.unique(found).tolist()]
             columns = list(zip(*rows)) or [[]] * 8
             types = [pa.binary(), pa.int32(), pa.int32(), pa.int64(), pa.bool_(), pa.int32(), pa.int32(), pa.list_(pa.string())]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [c.split()[0] for c in _RUNS.split(", ")])

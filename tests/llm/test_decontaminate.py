@@ -35,6 +35,11 @@ def test_questions_of_numbers_and_names(spark):
     assert leaks(spark, total, [f"Now: {total} Good luck", "Evaluate the sum 2 + 4 + 6 + 8 + 10 + 12 + 14 + 16", "3 5 7 9 11 13 15 17 19"]) == {0}
 
 
+def test_questions_shorter_than_a_run(spark):
+    assert leaks(spark, "What is the capital of France?", ["So what is the capital of France? Paris.", "What is the capital of Spain?"]) == {0}
+    assert leaks(spark, "法国的首都是哪座城市？", ["问题：法国的首都是哪座城市？巴黎。", "法国的城市"]) == {0}
+
+
 def test_empty_tables(spark):
     docs, items = tables(spark, [QUESTION])
     assert remove_leaks(docs, items.limit(0)).count() == 1
