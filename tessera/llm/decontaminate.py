@@ -62,7 +62,7 @@ class _Templates:
             kind = _MARK
         else:
             kind = _CAPITAL if token[0].isupper() and not (len(token) > 1 and token.isupper()) else _PLAIN
-        return xxhash.xxh3_64_intdigest(lower) & ~7 | kind
+        return xxhash.xxh3_64_intdigest(token.casefold()) & ~7 | kind
 
     def read(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
         """The hashes of the template words and of the words in lower case, which are placeholders, and the words."""
@@ -119,7 +119,7 @@ def _runs(texts: DataFrame, words: int, wanted: dict[int, np.ndarray] | None = N
                 held = before[words:] - before[:-words]
                 is_open = 2 * held <= words
                 n_runs, n_open = len(held), int(is_open.sum())
-                for codes, which in ((template, is_open), (plain, ~is_open)):
+                for codes, which in ((template, is_open), (plain, held > 0)):
                     if filters is not None and words not in filters:
                         break
                     runs = _hashes(codes, words)

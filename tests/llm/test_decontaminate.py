@@ -18,7 +18,7 @@ def test_copies_and_changed_values(spark):
     docs, items = tables(spark, texts)
     assert texts_upper
     kept = {r.doc_id for r in remove_leaks(docs, items).collect()}
-    assert kept & {0, 1, 7} == set() and {2, 3, 4, 5, 6} <= kept
+    assert kept & {0, 1, 7, 8} == set() and {2, 3, 4, 5, 6} <= kept
     assert remove_leaks(docs, items).columns == docs.columns
     found = find_leaks(docs.filter("doc_id = 1"), items).collect()
     assert {r.item_id for r in found} == {7, 10} and all(r.changed > 0 and r.share > 0.9 for r in found)
