@@ -166,7 +166,7 @@ def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 given.setdefault(a, b)
                 asked.setdefault(b, a)
             agree = {(a, b) for a, b in counts if given[a] == b and asked[b] == a}
-            kept = [(r, own) for r, own in zip(row["runs"], pairs) if agree >= set(counts)]
+            kept = [(r, own) for r, own in zip(row["runs"], pairs) if own <= agree]
             places = {r["asked_at"] for r, _ in kept}
             open_places = {r["asked_at"] for r, _ in kept if r["open"]}
             changed = len({p for _, own in kept for p in own if p[0] != p[1]})

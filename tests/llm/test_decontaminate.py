@@ -40,6 +40,11 @@ def test_questions_shorter_than_a_run(spark):
     assert leaks(spark, "法国的首都是哪座城市？", ["问题：法国的首都是哪座城市？巴黎。", "法国的城市"]) == {0}
 
 
+def test_one_contradiction_leaves_the_other_runs(spark):
+    asked = "Somebody puts 3 apples and 5 pears into a basket and carries it slowly over the old bridge to the market before noon"
+    assert leaks(spark, asked, [asked.replace("3", "4").replace("5", "4"), asked.replace("3", "5")]) == {0, 1}
+
+
 def test_empty_tables(spark):
     docs, items = tables(spark, [QUESTION])
     assert remove_leaks(docs, items.limit(0)).count() == 1
