@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tessera.operators.cache import cache_partitioned
 from tessera.operators.order import top_k, with_position
 from tessera.operators.skew import spread_join
-from tessera.plans.storage import checkpoint_dir
+from tessera.plans.storage import checkpoint_dir, scratch_path
 
 # Distinct targets of one sender in a task's share of its links.
 SENDER_CHUNK = 100_000
@@ -246,21 +246,20 @@ class CachedRounds:
     The next round's join, and a comparison of two consecutive rounds, then
     move no ranks. Every ``reread`` rounds the loop continues from a reliable
     checkpoint instead, which bounds the lineage a lost cache block is rebuilt
-    from. With ``keep_all`` every round is also checkpointed and listed in
-    ``durable``, in order.
+    from. With ``save`` every round is written and read back by it, as ``save(k, ranks)``.
     """
 
-    def __init__(self, reread: int = 3, keep_all: bool = False):
+    def __init__(self, reread: int = 3, save: Callable[[int, DataFrame], DataFrame] | None = None):
         self.reread = reread
-        self.keep_all = keep_all
-        self.durable: list[DataFrame] = []
+        self.save = save
         self._cached: list[DataFrame] = []
 
     def __call__(self, k: int, ranks: DataFrame) -> DataFrame:
         kept = cache_ranks(ranks)
-        saved = kept.checkpoint(eager=True) if self.keep_all or k % self.reread == 0 else None
-        if self.keep_all:
-            self.durable.append(saved)
+        if self.save:
+            saved = self.save(k, kept)
+        else:
+            saved = kept.checkpoint(eager=True) if k % self.reread == 0 else None
         # Rounds before the previous one are no longer read by the loop.
         while len(self._cached) > 1:
             self._cached.pop(0).unpersist()
@@ -273,18 +272,27 @@ class CachedRounds:
         self._cached.clear()
 
 
-def pagerank_history(edges: DataFrame, iterations: int = 30, damping: float = 0.85) -> DataFrame:
-    """Ranks of every round 0 to ``iterations``: ``iteration, node, rank``."""
+def pagerank_history(edges: DataFrame, iterations: int = 30, damping: float = 0.85, out_dir: str | None = None) -> DataFrame:
+    """Ranks of every round 0 to ``iterations``: ``iteration, node, rank``.
+
+    ``out_dir``, a folder that doesn't exist yet, becomes a Parquet table of the same rows, partitioned by
+    ``iteration``; each round can be read there as soon as it is done. Default: a new scratch folder.
+    """
+    spark = edges.sparkSession
+    out_dir = out_dir or scratch_path(spark, "rank-history")
     prepared = prepare_links(edges)
-    r0 = checkpoint_store(0, prepared.initial_ranks())
-    store = CachedRounds(keep_all=True)
-    run_pagerank(prepared, r0, iterations, damping, store=store)
+
+    def save(k: int, ranks: DataFrame) -> DataFrame:
+        path = f"{out_dir}/iteration={k}"
+        ranks.write.parquet(path)
+        return spark.read.schema(ranks.schema).parquet(path)
+
+    store = CachedRounds(save=save)
+    run_pagerank(prepared, save(0, prepared.initial_ranks()), iterations, damping, store=store)
     store.release()
     prepared.release()
-    out = r0.select(F.lit(0).alias("iteration"), "node", "rank")
-    for i, r in enumerate(store.durable, start=1):
-        out = out.unionByName(r.select(F.lit(i).alias("iteration"), "node", "rank"))
-    return out
+    kind = edges.schema["src"].dataType.simpleString()
+    return spark.read.schema(f"node {kind}, rank double, iteration int").parquet(out_dir).select("iteration", "node", "rank")
 
 
 def pagerank_converged(edges: DataFrame, epsilon: float = 1e-6, max_rounds: int = 100, damping: float = 0.85) -> DataFrame:

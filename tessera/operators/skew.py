@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.plans.storage import stored
+
 SALTS = 16
+# Rows of a lookup table that every executor may hold: some tens of megabytes.
+SMALL = 200_000
 
 
 def spread_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, salts: int = SALTS) -> DataFrame:
@@ -19,3 +23,15 @@ def spread_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, sa
     copies = lookup.withColumn("_salt", F.explode(F.array(*[F.lit(i) for i in range(salts)])))
     others = [c for c in lookup.columns if c != key]
     return dealt.join(copies, [key, "_salt"]).select(*rows.columns, *others)
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, small: int = SMALL) -> DataFrame:
+    """``spread_join`` for a ``lookup`` whose size isn't known: it is stored and counted first.
+
+    Up to ``small`` rows go to every executor, so that ``rows`` stay where they are.
+    """
+    known = stored(lookup, "lookup")
+    if known.count() > small:
+        return spread_join(rows, known, key, spread_by)
+    others = [c for c in lookup.columns if c != key]
+    return rows.join(F.broadcast(known), key).select(*rows.columns, *others)

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import ascii_terms, base_name, is_hidden_name
 from tessera.operators.order import top_k, with_position
-from tessera.operators.skew import spread_join
-from tessera.plans.storage import checkpoint_dir
+from tessera.operators.skew import lookup_join, spread_join
+from tessera.plans.storage import checkpoint_dir, stored
 from tessera.sources.corpus import documents
 
 
@@ -28,12 +28,7 @@ def tokenize(docs: DataFrame) -> DataFrame:
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """Occurrences of each term in each document: ``doc_id, term, n``.
-
-    The explicit non-null filters match what joins on these keys infer, so
-    every use of the counts in one plan has the same shape and Spark reuses a
-    single shuffle instead of tokenizing the corpus once per use.
-    """
+    """Occurrences of each term in each document: ``doc_id, term, n``."""
     tokens = tokenize(docs).filter(F.col("doc_id").isNotNull() & F.col("term").isNotNull())
     return tokens.groupBy("doc_id", "term").agg(F.count("*").alias("n"))
 
@@ -72,19 +67,26 @@ def inverse_doc_frequency(doc_freq: DataFrame, n_docs: Column | int) -> DataFram
 
 
 def term_frequency(counts: DataFrame) -> DataFrame:
-    """``doc_id, term, n, tf`` with ``tf = n / tokens of the document``."""
-    return spread_join(counts, doc_lengths(counts), "doc_id", "term").select(
+    """``doc_id, term, n, tf`` with ``tf = n / tokens of the document``.
+
+    ``counts`` are read twice, so they should be a stored table.
+    """
+    return lookup_join(counts, doc_lengths(counts), "doc_id", "term").select(
         "doc_id", "term", "n", (F.col("n") / F.col("n_tokens")).alias("tf")
     )
 
 
 def score_terms(tf: DataFrame, idf: DataFrame) -> DataFrame:
     """Join term frequencies with idf on term: adds ``idf`` and ``tfidf``."""
-    return spread_join(tf, idf.select("term", "idf"), "term", "doc_id").select(*tf.columns, "idf", (F.col("tf") * F.col("idf")).alias("tfidf"))
+    return lookup_join(tf, idf.select("term", "idf"), "term", "doc_id").select(*tf.columns, "idf", (F.col("tf") * F.col("idf")).alias("tfidf"))
 
 
 def tfidf_from_counts(counts: DataFrame, n_docs: Column | int) -> DataFrame:
-    """All stages after counting: ``doc_id, term, n, tf, idf, tfidf``."""
+    """All stages after counting: ``doc_id, term, n, tf, idf, tfidf``.
+
+    The counts are stored once, so that the corpus is tokenized once.
+    """
+    counts = stored(counts, "term-counts")
     idf = inverse_doc_frequency(doc_frequency(counts), n_docs)
     return score_terms(term_frequency(counts), idf).select("doc_id", "term", "n", "tf", "idf", "tfidf")
 

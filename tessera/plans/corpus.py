@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import sketches, text
 from tessera.operators.clustering import kmeans
+from tessera.plans.storage import stored
 from tessera.plans.tables import table
 from tessera.sources import corpus as corpus_source
 from tessera.sources.corpus import CORPUS_SCAN_SQL, CORPUS_SIZE_SQL, DOCUMENTS_SQL
@@ -80,7 +81,7 @@ def inverse_doc_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def term_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``doc_id, term, tf``."""
-    return text.term_frequency(_counts(spark, tables_dir)).select("doc_id", "term", "tf")
+    return text.term_frequency(stored(_counts(spark, tables_dir), "term-counts")).select("doc_id", "term", "tf")
 
 
 def scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ resume from the last complete stage. A stage folder holds attempts
 (``attempt=<number>``); an attempt is complete once its ``_SUCCESS`` marker is
 written, and readers take the newest complete one.
 
-A ``run_`` or ``merge_`` job starts a new run folder (``run=<number>``) inside the
+A ``run_``, ``merge_`` or ``update_`` job starts a new run folder (``run=<number>``) inside the
 output folder, so its result takes the place of all earlier ones, whoever wrote
 them. ``finish_tfidf`` and ``continue_pagerank`` work inside one run folder, which
 ``last_run`` finds. Nothing is ever deleted.
@@ -207,11 +207,17 @@ def run_pagerank_job(spark: SparkSession, edges: DataFrame, out_dir: str, iterat
     return continue_pagerank(spark, mult, run_dir, iterations, damping)
 
 
-def merge_edges(spark: SparkSession, saved_dir: str, new_edges: DataFrame, out_dir: str) -> DataFrame:
-    """Append new edges to saved edge counts (repeats add up) into ``out_dir``."""
+def update_pagerank(
+    spark: SparkSession, saved_dir: str, new_edges: DataFrame, out_dir: str, iterations: int = 30, damping: float = 0.85
+) -> DataFrame:
+    """Add new edges to the saved ones (repeats add up) and rank the whole graph again, in a new run of ``out_dir``.
+
+    ``out_dir`` may be ``saved_dir``; the next update then starts from this one's edges.
+    """
     saved = read_stage(spark, f"{last_run(spark, saved_dir)}/edge_counts", EDGE_COUNTS_SCHEMA)
     merged = saved.unionByName(graph.edge_multiplicity(new_edges)).groupBy("src", "dst").agg(F.sum("m").alias("m"))
-    return _stage(spark, merged, f"{out_dir}/edge_counts", EDGE_COUNTS_SCHEMA)
+    run_dir = new_folder(spark, out_dir, "run")
+    return continue_pagerank(spark, _stage(spark, merged, f"{run_dir}/edge_counts", EDGE_COUNTS_SCHEMA), run_dir, iterations, damping)
 
 
 # ---------------------------------------------------------------- tree reports

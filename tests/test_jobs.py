@@ -98,3 +98,24 @@ def test_station_quarantine_holds_the_records(spark, out_dir):
     assert checked.columns == ["path", "line_no", "problems"] and checked.count() == 2
     flagged = read_results(spark, f"{out_dir}/checked", "path string, line_no bigint, problems array<string>, line string", where="status = 'flagged'")
     assert [(r.line_no, r.line) for r in flagged.collect()] == [(23, rows[0][2])]
+
+
+def test_every_update_ranks_the_whole_graph(spark, out_dir):
+    def ranks(df):
+        return {r.node: round(r.rank, 12) for r in df.collect()}
+
+    batches = [[("a", "b"), ("b", "a")], [("b", "c"), ("c", "b")], [("c", "d"), ("d", "a"), ("a", "b")]]
+    jobs.run_pagerank_job(spark, spark.createDataFrame(batches[0], "src string, dst string"), out_dir, 4)
+    for n in (2, 3):  # both updates into the same folder
+        new = spark.createDataFrame(batches[n - 1], "src string, dst string")
+        found = jobs.update_pagerank(spark, out_dir, new, out_dir, 4)
+        whole = spark.createDataFrame(sum(batches[:n], []), "src string, dst string")
+        assert ranks(found) == ranks(graph.pagerank(whole, 4))
+
+
+def test_each_saved_round_can_be_read(spark, out_dir):
+    e = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("a", "c")], "src string, dst string")
+    found = {(r.iteration, r.node): r.rank for r in graph.pagerank_history(e, 4, out_dir=f"{out_dir}/rounds").collect()}
+    for k in range(5):
+        saved = {(k, r.node): r.rank for r in spark.read.parquet(f"{out_dir}/rounds/iteration={k}").collect()}
+        assert saved == {key: rank for key, rank in found.items() if key[0] == k}
