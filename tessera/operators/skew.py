@@ -25,13 +25,31 @@ def spread_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, sa
     return dealt.join(copies, [key, "_salt"]).select(*rows.columns, *others)
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, small: int = SMALL) -> DataFrame:
-    """``spread_join`` for a ``lookup`` whose size isn't known: it is stored and counted first.
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, small: int = SMALL, rows_of_lookup: int | None = None) -> DataFrame:
+    """``spread_join`` unless ``lookup`` has at most ``small`` rows; those go to every executor, and ``rows`` stay in place.
 
-    Up to ``small`` rows go to every executor, so that ``rows`` stay where they are.
+    ``lookup`` is stored and counted first, unless it is a stored table and ``rows_of_lookup`` its number of rows.
     """
-    known = stored(lookup, "lookup")
-    if known.count() > small:
+    known = stored(lookup, "lookup") if rows_of_lookup is None else lookup
+    if (known.count() if rows_of_lookup is None else rows_of_lookup) > small:
         return spread_join(rows, known, key, spread_by)
     others = [c for c in lookup.columns if c != key]
     return rows.join(F.broadcast(known), key).select(*rows.columns, *others)
+
+
+def pair_join(rows: DataFrame, others: DataFrame, key: str, spread_by: str, chunk: int = 20_000) -> DataFrame:
+    """All pairs of ``rows`` and ``others`` with an equal ``key``, when both can have many rows of one key.
+
+    The rows of a key are dealt over one task for every ``chunk`` of them, and its other rows go to each of
+    these tasks. Keys with fewer rows aren't copied. ``rows`` are read twice, so they should be a stored table.
+    """
+    counts = rows.groupBy(key).agg(F.ceil(F.count("*") / chunk).cast("int").alias("_parts")).filter("_parts > 1")
+    frequent = stored(counts, "frequent-keys")
+    n = frequent.count()
+    if n == 0:
+        return rows.join(others, key)
+    frequent = F.broadcast(frequent) if n <= SMALL else frequent
+    parts = F.coalesce("_parts", F.lit(1))
+    dealt = rows.join(frequent, key, "left").withColumn("_part", F.pmod(F.xxhash64(spread_by), parts).cast("int"))
+    copies = others.join(frequent, key, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.drop("_parts").join(copies.drop("_parts"), [key, "_part"]).drop("_part")

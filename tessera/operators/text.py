@@ -12,6 +12,8 @@ totals are grouped with partial aggregation and joined back instead.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -203,3 +205,28 @@ def collocations(docs: DataFrame) -> DataFrame:
     both = spread_join(spread_join(counts, starts, "term", "next_term"), ends, "next_term", "term")
     chance = F.col("a").cast("double") * F.col("b")
     return both.select("term", "next_term", "n", F.log10(F.col("n") * F.lit(float(total or 0)) / chance).alias("pmi"))
+
+
+def phrase_counts(docs: DataFrame, phrases: DataFrame, longest: int = 5) -> DataFrame:
+    """``phrase, doc_id, n``: how often each of ``phrases`` stands word for word in the lines of each document.
+
+    A phrase is a text of one to ``longest`` tokens joined by single blanks (column ``phrase``); longer ones are
+    not found. It occurs where its tokens follow each other in a line, whatever separates them there, also
+    where occurrences overlap. Every run of tokens is looked up by equality, so a search for many phrases
+    reads the documents once.
+    """
+    asked = phrases.select(F.col("phrase")).dropna().distinct()
+    asked = stored(asked.withColumn("size", F.size(F.split("phrase", " "))), "phrases")
+    # Only lengths that are asked for are cut from the lines.
+    sizes = [r.size for r in asked.select("size").distinct().filter(F.col("size") <= longest).collect()]
+    lines = docs.select("doc_id", ascii_terms("text").alias("t"))
+
+    def runs(size: int) -> DataFrame:
+        starts = F.sequence(F.lit(1), F.size("t") - size + 1)
+        cut = F.transform(starts, lambda i: F.array_join(F.slice("t", i, size), " "))
+        return lines.filter(F.size("t") >= size).select("doc_id", F.explode(cut).alias("phrase"))
+
+    found = [lookup_join(runs(size), asked.filter(F.col("size") == size).select("phrase"), "phrase", "doc_id") for size in sorted(sizes)]
+    if not found:
+        return asked.select("phrase").limit(0).join(docs.select("doc_id").limit(0)).withColumn("n", F.lit(0).cast("bigint"))
+    return reduce(DataFrame.unionByName, found).groupBy("phrase", "doc_id").agg(F.count("*").alias("n"))

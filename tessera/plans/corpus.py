@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import sketches, text
 from tessera.operators.clustering import kmeans
+from tessera.operators.similarity import most_similar
 from tessera.plans.storage import stored
 from tessera.plans.tables import table
 from tessera.sources import corpus as corpus_source
@@ -162,6 +163,11 @@ def document_clusters(spark: SparkSession, tables_dir: str, k: int = 8, iteratio
     return kmeans(tfidf_scores(spark, tables_dir), k, iterations)
 
 
+def doc_similarity_top(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``doc_id, rank, other_doc_id, similarity``: the five most similar other documents of each document."""
+    return most_similar(tfidf_scores(spark, tables_dir), 5)
+
+
 # DuckDB statements stating the same results.
 TOKENS_SQL = f"""
 SELECT doc_id, lower(t) AS term
@@ -230,3 +236,11 @@ SELECT term, next_term, n, log10(n * (SELECT sum(n) FROM counts)::DOUBLE
        / (sum(n) OVER (PARTITION BY term)::DOUBLE * sum(n) OVER (PARTITION BY next_term))) AS pmi
 FROM counts
 """
+DOC_SIMILARITY_SQL = f"""
+WITH s AS (SELECT * FROM ({TFIDF_SCORES_SQL}) WHERE tfidf <> 0),
+v AS (SELECT doc_id, term, tfidf / sqrt(sum(tfidf * tfidf) OVER (PARTITION BY doc_id)) AS w FROM s),
+p AS (SELECT a.doc_id, b.doc_id AS other_doc_id, round(sum(a.w * b.w), 12) AS similarity
+      FROM v a JOIN v b ON a.term = b.term AND a.doc_id <> b.doc_id GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY similarity DESC, other_doc_id) AS rank FROM p)
+SELECT doc_id, CAST(rank AS INTEGER) AS rank, other_doc_id, similarity FROM r WHERE rank <= 5
+"""

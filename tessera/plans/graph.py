@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import components, graph, sketches
+from tessera.operators import components, graph, sketches, structure
 from tessera.operators.order import top_k
 from tessera.operators.skew import spread_join
 from tessera.plans.quarantine import run_edge_validation_job
@@ -53,6 +53,26 @@ def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread_join(parts, sizes, "component", "node").select("node", "component", "n_nodes")
 
 
+def strongly_connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``node, component, n_nodes, cyclic``: the nodes that can all reach each other, named by the smallest."""
+    return structure.strongly_connected_components(edges(spark, tables_dir))
+
+
+def clustering_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``node, n_neighbours, triangles, coefficient``: how many pairs of a node's neighbours are neighbours."""
+    return structure.clustering_coefficients(edges(spark, tables_dir))
+
+
+def core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``node, core``: how densely connected the innermost part of the graph is that holds the node."""
+    return structure.core_numbers(edges(spark, tables_dir))
+
+
+def link_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``node, position, suggested, common``: up to ten nodes to link, by the nodes in between."""
+    return structure.link_suggestions(edges(spark, tables_dir), 10)
+
+
 def node_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``node, out_degree, in_degree``."""
     return graph.node_degrees(edges(spark, tables_dir))
@@ -217,3 +237,20 @@ stop AS (SELECT coalesce(min(iteration), 100) AS rounds FROM cmp
          WHERE n_now = 0 OR (unmatched = 0 AND max_diff <= 1e-6))
 SELECT node, rank, CAST(rounds AS INTEGER) AS rounds FROM h, stop WHERE h.iteration = stop.rounds
 """
+_LINKS_SQL = f"SELECT DISTINCT src, dst FROM ({EDGES_SQL}) WHERE src <> dst"
+CLUSTERING_SQL = f"""
+WITH l AS ({_LINKS_SQL}), b AS (SELECT src, dst FROM l UNION SELECT dst, src FROM l),
+n AS (SELECT src AS node, count(*) AS n FROM b GROUP BY src),
+t AS (SELECT x.src AS node, count(*) AS triangles FROM b x JOIN b y ON x.src = y.src AND x.dst < y.dst
+      JOIN b z ON z.src = x.dst AND z.dst = y.dst GROUP BY x.src)
+SELECT e.node, coalesce(n, 0) AS n_neighbours, coalesce(triangles, 0) AS triangles,
+       CASE WHEN n > 1 THEN coalesce(triangles, 0) / (n * (n - 1) / 2) ELSE 0.0 END::DOUBLE AS coefficient
+FROM (SELECT src AS node FROM ({EDGES_SQL}) UNION SELECT dst FROM ({EDGES_SQL})) e LEFT JOIN n USING (node) LEFT JOIN t USING (node)
+"""
+LINK_SUGGESTIONS_SQL = f"""
+WITH l AS ({_LINKS_SQL}),
+c AS (SELECT a.src AS node, b.dst AS suggested, count(*) AS common FROM l a JOIN l b ON a.dst = b.src WHERE a.src <> b.dst GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY node ORDER BY common DESC, suggested) AS position
+      FROM c ANTI JOIN l ON l.src = c.node AND l.dst = c.suggested)
+SELECT node, CAST(position AS INTEGER) AS position, suggested, common FROM r WHERE position <= 10
+"""

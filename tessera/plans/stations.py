@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.parse import fixed_field
-from tessera.operators import stations as ops
+from tessera.operators import places, stations as ops
 from tessera.plans.quarantine import run_station_validation_job
 from tessera.plans.storage import scratch_path
 from tessera.plans.tables import table
 from tessera.sources.lines import SKIP_PREAMBLE_SQL, skip_preamble as drop_preamble
 from tessera.sources.stations import STATION_VALIDATION_SQL, STATIONS_SQL, parse_stations
+from tessera.sources.trees import parse_trees
 
 
 def _lines(spark, tables_dir):
@@ -59,6 +60,16 @@ def station_active_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.active_spans(drop_preamble(_lines(spark, tables_dir), 22))
 
 
+def nearest_station_per_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``path, line, station_path, station_line_no, km``: the station record nearest to each tree record."""
+    trees = parse_trees(table(spark, tables_dir, "tree_lines"), ["geopoint"], keep=("path", "line"))
+    trees = trees.select("path", "line", places.tree_position(F.col("geopoint")).alias("at"))
+    records = drop_preamble(_lines(spark, tables_dir), 22)
+    sites = records.select(places.station_position("line").alias("at"), F.struct("path", "line_no").alias("site"))
+    found = places.attach_nearest(trees, sites)
+    return found.select("path", "line", F.col("site.path").alias("station_path"), F.col("site.line_no").alias("station_line_no"), "km")
+
+
 # DuckDB statements stating the same results.
 SKIP_PREAMBLE_CHECK_SQL = SKIP_PREAMBLE_SQL
 STATION_LISTING_SQL = STATIONS_SQL
@@ -94,3 +105,16 @@ SELECT s.country, CAST(y.year AS INTEGER) AS year, count(*) AS n_stations
 FROM ({ACTIVE_SPANS_SQL}) a JOIN ({STATIONS_SQL}) s USING (path, line_no), range(1, 10000) y(year)
 WHERE a.dates_ok AND y.year BETWEEN year(a.begin_date) AND year(a.end_date) GROUP BY ALL
 """
+_NUMBER = "[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)"
+_TREE_POINT = f"regexp_extract(split_part(line, ';', 1), '^[(] *({_NUMBER}) *, *({_NUMBER}) *[)]$', ['lat', 'lon'])"
+_STATION_POINT = "CASE WHEN length(line) >= 73 THEN {'lat': trim(substr(line, 58, 7)), 'lon': trim(substr(line, 66, 8))} END"
+_IN_RANGE = "CASE WHEN abs(TRY_CAST(p.lat AS DOUBLE)) <= 90 AND abs(TRY_CAST(p.lon AS DOUBLE)) <= 180 THEN {'lat': radians(TRY_CAST(p.lat AS DOUBLE)), 'lon': radians(TRY_CAST(p.lon AS DOUBLE))} END"
+NEAREST_STATION_SQL = f"""
+WITH t AS (SELECT path, line, {_IN_RANGE} AS p FROM (SELECT path, line, {_TREE_POINT} AS p FROM tree_lines WHERE starts_with(line, '('))),
+s AS (SELECT path, line_no, {_IN_RANGE} AS p FROM (SELECT path, line_no, {_STATION_POINT} AS p FROM station_lines WHERE line_no > 22)),
+d AS (SELECT t.p, s.path, s.line_no, 2 * 6371 * asin(sqrt(least(1.0, pow(sin((t.p.lat - s.p.lat) / 2), 2)
+        + cos(t.p.lat) * cos(s.p.lat) * pow(sin((t.p.lon - s.p.lon) / 2), 2)))) AS km
+      FROM (SELECT DISTINCT p FROM t WHERE p IS NOT NULL) t, s WHERE s.p IS NOT NULL),
+n AS (SELECT p, arg_min({{'path': path, 'line_no': line_no, 'km': km}}, (round(km, 6), path, line_no)) AS s FROM d GROUP BY p)
+SELECT t.path, t.line, n.s.path AS station_path, n.s.line_no AS station_line_no, n.s.km AS km FROM t LEFT JOIN n USING (p)
+"""

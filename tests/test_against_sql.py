@@ -55,6 +55,9 @@ FAST = [
     (stations.station_active_spans, stations.ACTIVE_SPANS_SQL),
     (stations.station_coverage_per_year, stations.STATION_COVERAGE_SQL),
     (trees.height_estimates, trees.HEIGHT_ESTIMATES_SQL),
+    (corpus.doc_similarity_top, corpus.DOC_SIMILARITY_SQL),
+    (graph.clustering_coefficients, graph.CLUSTERING_SQL),
+    (graph.link_suggestions, graph.LINK_SUGGESTIONS_SQL),
     (jobs.genus_count_job, jobs.GENUS_COUNT_JOB_SQL),
     (jobs.genus_max_height_job, jobs.GENUS_MAX_HEIGHT_JOB_SQL),
     (jobs.year_districts_job, jobs.YEAR_DISTRICTS_JOB_SQL),

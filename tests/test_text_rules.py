@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators import sketches, text
+from tessera.operators import similarity, sketches, text
 from tessera.operators.skew import spread_join
 from tessera.sources.corpus import corpus_scan, corpus_size, documents
 
@@ -155,3 +155,21 @@ def test_known_scores_of_a_novel(spark):
     assert got.tf == pytest.approx(0.011148617261775727, rel=1e-12)
     assert got.idf == pytest.approx(0.3010299956639812, rel=1e-12)
     assert got.tfidf == pytest.approx(0.003356068205971733, rel=1e-12)
+
+
+def test_phrases_are_found_word_for_word(spark):
+    docs = spark.createDataFrame([("a", "Ra ra-RA; ra"), ("a", "a well-known river"), ("b", "well known"), ("b", "well"), ("b", "known"), ("c", None)], "doc_id string, text string")
+    asked = spark.createDataFrame([("ra ra",), ("well known",), ("known river",), ("river well",), ("well",), ("ra ra",), (None,)], "phrase string")
+    found = {(r.phrase, r.doc_id): r.n for r in text.phrase_counts(docs, asked).collect()}
+    assert found == {("ra ra", "a"): 3, ("well known", "a"): 1, ("well known", "b"): 1, ("known river", "a"): 1, ("well", "a"): 1, ("well", "b"): 2}
+    assert text.phrase_counts(docs, asked.limit(0)).count() == 0
+
+
+def test_few_pairs_of_documents_are_compared(spark):
+    # Ten groups of documents, each with words of its own and some that all documents hold.
+    rows = [(f"d{i:03}", f"own{i % 10}-{j}", 1.0 + (i * j) % 3) for i in range(200) for j in range(20)]
+    rows += [(f"d{i:03}", f"common-{j}", 0.05) for i in range(200) for j in range(30)]
+    vectors = similarity.unit_vectors(spark.createDataFrame(rows, "doc_id string, term string, tfidf double"))
+    pairs, _ = similarity.candidates(vectors, 5)
+    assert pairs.count() <= 200 * 19  # of 200 * 199
+    assert similarity.most_similar(spark.createDataFrame(rows, "doc_id string, term string, tfidf double")).count() == 200 * 5
