@@ -43,12 +43,14 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.frombuffer(data, "<u4").astype(np.int64)
 
 
-def compress(ids: np.ndarray, ends: np.ndarray, base: int, least: int = 128) -> tuple[np.ndarray, ...]:
+def compress(ids: np.ndarray, ends: np.ndarray, base: int, least: int = 32) -> tuple[np.ndarray, ...]:
     """Replace pairs until none occurs ``least`` times: symbols, symbols per document, rules and their lengths.
 
     Each pass takes all pairs at least a 32nd as frequent as the most frequent one. Occurrences that
     overlap are replaced from the left.
     """
+    if len(ids) and int(ids.max()) >= base:
+        raise ValueError(f"token ids must be below {base}, where the symbols for pairs begin; choose a larger base")
     symbols = ids.astype(np.uint32)
     last = np.zeros(len(symbols), bool)  # the last symbol of its document
     last[ends[ends > 0] - 1] = True
@@ -67,8 +69,12 @@ def compress(ids: np.ndarray, ends: np.ndarray, base: int, least: int = 128) ->
         same = pair_of[own] == pairs
         at, own = at[same], own[same]
         often = np.flatnonzero(np.bincount(own, minlength=1) >= least)
-        if not len(often):
-            break
+        if not len(often):  # a frequent pair can have waited behind another one of its bucket
+            at = np.flatnonzero((sizes >= least)[bucket])
+            waiting = np.unique(symbols[at].astype(np.int64) << 32 | symbols[at + 1], return_counts=True)[1]
+            if waiting.max(initial=0) < least:
+                break
+            continue
         number = np.full(1 << _BUCKET_BITS, -1)
         number[often] = np.arange(len(often))
         rule, found = number[own], pair_of[often]
