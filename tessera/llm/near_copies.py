@@ -32,6 +32,8 @@ from tessera.plans.storage import stored
 from tessera.plans.tables import table
 
 SALTS = 16
+# Bytes of the table in which texts are compared.
+FLAGS = 50_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -156,8 +158,25 @@ def candidate_groups(texts: DataFrame, forest: Forest) -> DataFrame:
     return connected_components(links.select(F.col("text_id").alias("src"), F.col("leader").alias("dst"))).withColumnRenamed("node", "text_id")
 
 
-def _links_between(rows: list[np.ndarray], columns: list[np.ndarray], similarity: float) -> Iterator[np.ndarray]:
-    """For each set of ``rows``, which sets of ``columns`` reach the Jaccard similarity with it."""
+def _links_between(rows: list[np.ndarray], columns: list[np.ndarray], similarity: float, flags: int = FLAGS) -> Iterator[np.ndarray]:
+    """For each set of ``rows``, which sets of ``columns`` reach the Jaccard similarity with it.
+
+    As many columns are taken at a time as have ``flags`` flags together, one per n-gram and column; a single
+    column needs no more than its n-grams.
+    """
+    found, start = np.zeros((len(rows), len(columns)), bool), 0
+    while start < len(columns):
+        end, total = start + 1, len(columns[start])
+        while end < len(columns) and (total + len(columns[end])) * (end + 1 - start) <= flags:
+            total, end = total + len(columns[end]), end + 1
+        for i, reached in enumerate(_reached(rows, columns[start:end], similarity)):
+            found[i, start:end] = reached
+        start = end
+    yield from found
+
+
+def _reached(rows: list[np.ndarray], columns: list[np.ndarray], similarity: float) -> Iterator[np.ndarray]:
+    """``_links_between`` with one table of flags for all ``columns``."""
     values = np.concatenate(columns)
     known, where = np.unique(values, return_inverse=True)
     has = np.zeros((len(known), len(columns)), np.uint8)

@@ -2,7 +2,9 @@
 
 import random
 
-from tessera.llm.near_copies import Forest, compare_groups, near_copies, ngrams
+import numpy as np
+
+from tessera.llm.near_copies import Forest, _links_between, compare_groups, near_copies, ngrams
 
 
 def grams(text):
@@ -73,3 +75,12 @@ def test_empty_table_and_repeated_rows(spark):
 def test_prefix_is_shortened_until_the_recall():
     lengths = [Forest(recall=r).prefix for r in (0.5, 0.9, 0.99, 0.9999)]
     assert lengths == sorted(lengths, reverse=True) and lengths[0] == 8 and lengths[-1] < 6
+
+
+def test_links_are_the_same_in_small_tables():
+    pick = random.Random(3)
+    sets = [np.unique(np.array([pick.randrange(60) for _ in range(n)], np.uint64)) for n in (1, 5, 40, 80, 300, 300, 300)]
+    whole = [list(r) for r in _links_between(sets, sets, 0.5)]
+    assert whole == [[len(np.intersect1d(a, b)) >= 0.5 * len(np.union1d(a, b)) for b in sets] for a in sets]
+    for flags in (1, 200):
+        assert [list(r) for r in _links_between(sets, sets, 0.5, flags)] == whole
