@@ -103,3 +103,27 @@ def estimate_heights(trees: DataFrame) -> DataFrame:
     estimate = F.when(F.col("sloped"), F.col("intercept") + F.col("slope") * F.col("circumference"))
     n_fitted = F.coalesce("n", F.lit(0).cast("bigint")).alias("n_fitted")
     return fitted.select(*[c for c in trees.columns if c != "height"], n_fitted, estimate.alias("estimate"))
+
+
+def current_records(trees: DataFrame) -> DataFrame:
+    """One row per ``object_id`` of ``trees``, the one with the smallest ``line``; trees without an id are left out."""
+    fields = [c for c in trees.columns if c not in ("object_id", "line")]
+    first = trees.filter("object_id IS NOT NULL").groupBy("object_id").agg(F.min(F.struct("line", *fields)).alias("first"))
+    return first.select("object_id", *(F.col("first")[c].alias(c) for c in fields))
+
+
+def register_changes(register: DataFrame, inventory: DataFrame) -> DataFrame:
+    """``object_id, change, fields`` for each tree of either table, which have the same columns and one row per tree.
+
+    ``change`` is ``added`` (only in ``inventory``), ``removed`` (only in ``register``), ``changed`` or ``same``.
+    ``fields`` holds the sorted names of the columns that differ if the tree is in both. Nulls equal each other.
+    """
+    names = sorted(c for c in register.columns if c != "object_id")
+    old = register.select("object_id", F.struct(*names).alias("old"))
+    new = inventory.select("object_id", F.struct(*names).alias("new"))
+    differing = F.array_compact(F.array(*(F.when(~F.col("old")[c].eqNullSafe(F.col("new")[c]), F.lit(c)) for c in names)))
+    both = F.col("old").isNotNull() & F.col("new").isNotNull()
+    fields = F.when(both, differing).otherwise(F.array().cast("array<string>"))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(F.size("fields") > 0, "changed").otherwise("same")
+    met = old.join(new, "object_id", "full").withColumn("fields", fields)
+    return met.select("object_id", change.alias("change"), "fields")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import sketches, text
+from tessera.operators import sketches, spelling, text
 from tessera.operators.clustering import kmeans
 from tessera.operators.similarity import most_similar
 from tessera.plans.storage import stored
@@ -46,6 +46,12 @@ def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.collocations(corpus_docs(spark, tables_dir))
 
 
+def spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``term, n, suggestion, suggestion_n``: the most frequent word one change away, if it is more frequent."""
+    totals = _counts(spark, tables_dir).groupBy("term").agg(F.sum("n").alias("n"))
+    return spelling.spelling_suggestions(totals)
+
+
 def corpus_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: ``n_docs``."""
     return corpus_source.corpus_size(_listing(spark, tables_dir))
@@ -244,3 +250,9 @@ p AS (SELECT a.doc_id, b.doc_id AS other_doc_id, round(sum(a.w * b.w), 12) AS si
 r AS (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY similarity DESC, other_doc_id) AS rank FROM p)
 SELECT doc_id, CAST(rank AS INTEGER) AS rank, other_doc_id, similarity FROM r WHERE rank <= 5
 """
+SPELLING_SQL = f"""
+WITH w AS (SELECT term, CAST(sum(n) AS BIGINT) AS n FROM ({TERM_COUNTS_SQL}) GROUP BY term)
+SELECT a.term, a.n, arg_min(b.term, (-b.n, b.term)) AS suggestion, max(b.n) AS suggestion_n
+FROM w a JOIN w b ON b.n > a.n AND abs(length(a.term) - length(b.term)) <= 1 AND damerau_levenshtein(a.term, b.term) = 1
+GROUP BY a.term, a.n
+"""

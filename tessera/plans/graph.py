@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import components, graph, sketches, structure
+from tessera.operators import components, graph, reach, sketches, structure
 from tessera.operators.order import top_k
 from tessera.operators.skew import spread_join
 from tessera.plans.quarantine import run_edge_validation_job
@@ -58,6 +58,16 @@ def strongly_connected_components(spark: SparkSession, tables_dir: str) -> DataF
     return structure.strongly_connected_components(edges(spark, tables_dir))
 
 
+def bow_tie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``node, part``: the core of the graph, what leads into it, what it leads to, and what bypasses it."""
+    return reach.bow_tie(edges(spark, tables_dir))
+
+
+def closeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``node, n_reaching, closeness``: how many nodes lead to a node, and how near they are; both estimated."""
+    return reach.closeness(edges(spark, tables_dir))
+
+
 def clustering_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``node, n_neighbours, triangles, coefficient``: how many pairs of a node's neighbours are neighbours."""
     return structure.clustering_coefficients(edges(spark, tables_dir))

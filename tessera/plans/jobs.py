@@ -229,6 +229,20 @@ def run_genus_count_job(spark: SparkSession, lines: DataFrame, out_dir: str) ->
     return _stage(spark, report, out_dir, "genus string, n bigint, position bigint")
 
 
+def run_register_update(spark: SparkSession, register: DataFrame, inventory: DataFrame, out_dir: str) -> DataFrame:
+    """Replace ``register`` by ``inventory``: returns ``object_id, change, fields`` for the trees of both.
+
+    Both have the same columns and one row per ``object_id`` (see ``current_records``). The new register and the
+    changes are written as Parquet, which keeps types exact, to ``register`` and ``changes`` in a new run of ``out_dir``.
+    """
+    run_dir = new_folder(spark, out_dir, "run")
+    inventory.write.parquet(f"{run_dir}/register")
+    updated = spark.read.schema(inventory.schema).parquet(f"{run_dir}/register")
+    changes = tree_ops.register_changes(register, updated)
+    changes.write.parquet(f"{run_dir}/changes")
+    return spark.read.schema(changes.schema).parquet(f"{run_dir}/changes")
+
+
 def run_genus_max_height_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Greatest height per genus, floored at 0: ``genus, highest, position``."""
     highest = tree_ops.highest_by(parse_trees(lines, ["genus", "height"]), "genus", "height", 0.0)

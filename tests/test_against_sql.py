@@ -55,6 +55,7 @@ FAST = [
     (stations.station_active_spans, stations.ACTIVE_SPANS_SQL),
     (stations.station_coverage_per_year, stations.STATION_COVERAGE_SQL),
     (trees.height_estimates, trees.HEIGHT_ESTIMATES_SQL),
+    (corpus.spelling_suggestions, corpus.SPELLING_SQL),
     (corpus.doc_similarity_top, corpus.DOC_SIMILARITY_SQL),
     (graph.clustering_coefficients, graph.CLUSTERING_SQL),
     (graph.link_suggestions, graph.LINK_SUGGESTIONS_SQL),
