@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import components, graph, reach, sketches, structure
+from tessera.operators import communities as groups
 from tessera.operators.order import top_k
 from tessera.operators.skew import spread_join
 from tessera.plans.quarantine import run_edge_validation_job
@@ -63,6 +64,11 @@ def bow_tie(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reach.bow_tie(edges(spark, tables_dir))
 
 
+def communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``node, community, n_nodes``: groups of nodes that are linked more among themselves than with the rest."""
+    return groups.communities(edges(spark, tables_dir))
+
+
 def closeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``node, n_reaching, closeness``: how many nodes lead to a node, and how near they are; both estimated."""
     return reach.closeness(edges(spark, tables_dir))
