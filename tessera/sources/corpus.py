@@ -39,13 +39,17 @@ def corpus_scan(lines: DataFrame, listing: DataFrame) -> DataFrame:
     return kept.select(base_name("path").alias("doc_id"), F.col("line").alias("text"))
 
 
+# Local files are looked up beside a checksum file by default, which fails on names with ':'.
+LOCAL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
+
 def corpus_scan_files(spark, path: str) -> DataFrame:
     """Read a corpus directory from files: ``doc_id, text``.
 
     File names come back percent-encoded from Spark's file metadata, so the
     base name is decoded (a literal '+' is protected from form decoding).
     """
-    raw = spark.read.text(path).select(
+    raw = spark.read.options(**LOCAL_FILES).text(path).select(
         F.col("_metadata.file_name").alias("name"), F.col("value").alias("text")
     )
     decoded = F.url_decode(F.regexp_replace("name", r"\+", "%2B"))

@@ -78,11 +78,11 @@ def test_second_run_takes_the_place_of_the_first(spark, out_dir):
 def test_folder_job_counts_every_file(spark, tmp_path):
     folder = tmp_path / "texts"
     (folder / "sub").mkdir(parents=True)
-    for name, content in {"a b+c%d.txt": "Hello hello there", "été!": "hello", "empty": "", "_hidden": "hello"}.items():
+    for name, content in {"a b+c%d.txt": "Hello hello there", "été: 1!": "hello", "empty": "", "_hidden": "hello"}.items():
         (folder / name).write_text(content)
     got = {(r.doc_id, r.term): (r.n, r.idf) for r in jobs.run_tfidf_folder_job(spark, str(folder), str(tmp_path / "out")).collect()}
-    assert got.keys() == {("a b+c%d.txt", "hello"), ("a b+c%d.txt", "there"), ("été!", "hello")}
-    assert got["a b+c%d.txt", "hello"][0] == 2 and abs(got["été!", "hello"][1] - math.log10(3 / 2)) < 1e-12
+    assert got.keys() == {("a b+c%d.txt", "hello"), ("a b+c%d.txt", "there"), ("été: 1!", "hello")}
+    assert got["a b+c%d.txt", "hello"][0] == 2 and abs(got["été: 1!", "hello"][1] - math.log10(3 / 2)) < 1e-12
 
 
 def test_carriage_returns_survive(spark, out_dir):
