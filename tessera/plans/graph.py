@@ -49,7 +49,7 @@ def initial_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``node, component, n_nodes``: the smallest node that edges lead to in either direction, and how many do."""
-    parts = components.connected_components(edges(spark, tables_dir)).checkpoint()
+    parts = components.connected_components(edges(spark, tables_dir), structure.LAST_EDGES).checkpoint()
     sizes = parts.groupBy("component").agg(F.count("*").alias("n_nodes"))
     return spread_join(parts, sizes, "component", "node").select("node", "component", "n_nodes")
 
