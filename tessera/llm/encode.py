@@ -44,6 +44,14 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _added(kept: np.ndarray, n: int, new: np.ndarray) -> np.ndarray:
+    """``kept`` with ``new`` after its first ``n`` items; it grows by doubling, so that a few items at a time stay cheap."""
+    if n + len(new) > len(kept):
+        kept = np.concatenate([kept[:n], np.zeros(n + len(new), kept.dtype)])
+    kept[n : n + len(new)] = new
+    return kept
+
+
 class Encoder:
     """Encodes lists of texts into one flat id array with text boundaries."""
 
@@ -56,7 +64,9 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
+        # Of the arrays, the first n_ids ids and an item for each word are in use.
         self.number: dict[str, int] = {}
+        self.n_ids = 0
         self.ids = np.zeros(0, np.uint32)
         self.start = np.zeros(0, np.int64)
         self.length = np.zeros(0, np.int64)
@@ -75,16 +85,18 @@ class Encoder:
         found = [[t.id for t in tokenize(w.encode().decode("latin-1").translate(_BYTE_LETTERS))] for w in plain]
         found += [e.ids for e in self.tokenizer.encode_batch_fast(other, add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
-        self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.length = np.concatenate([self.length, lengths])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))])
+        n, total = len(self.number), int(lengths.sum())
+        self.number.update(zip(words, range(n, n + len(words))))
+        self.start = _added(self.start, n, self.n_ids + np.cumsum(lengths) - lengths)
+        self.length = _added(self.length, n, lengths)
+        self.ids = _added(self.ids, self.n_ids, np.fromiter(chain.from_iterable(found), np.uint32, total))
+        self.n_ids += total
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in order, and the position where each text ends."""
         parts = [self._words(t) for t in texts]
         words = list(chain.from_iterable(parts))
-        if len(self.number) > KNOWN_WORDS or self.ids.nbytes > 64 * KNOWN_WORDS:
+        if len(self.number) > KNOWN_WORDS or self.n_ids > 16 * KNOWN_WORDS:
             self._forget()
         new = [w for w in set(words) if w not in self.number]
         if new:
