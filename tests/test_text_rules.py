@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import similarity, sketches, text
-from tessera.operators.skew import spread_join
+from tessera.operators.skew import pair_join, spread_join
 from tessera.sources.corpus import corpus_scan, corpus_size, documents
 
 
@@ -147,6 +147,17 @@ def test_frequent_keys_are_split(spark):
     assert len(tasks) > 3 and max(tasks) < 20_000
 
 
+def test_copied_rows_are_not_sent_whole_to_every_executor(spark, out_dir, capsys):
+    spark.range(2000).selectExpr("id AS doc_id", "id % 100 AS term").write.parquet(f"{out_dir}/rows")
+    rows = spark.read.parquet(f"{out_dir}/rows")
+    lookup = rows.select("term", F.col("doc_id").alias("other"))
+    joins = [spread_join(rows, lookup, "term", "doc_id"), pair_join(rows, lookup, "term", "doc_id"), pair_join(rows, lookup, "term", "doc_id", chunk=5)]
+    for joined in joins:
+        joined.explain()
+        assert "SortMergeJoin" in capsys.readouterr().out
+        assert joined.count() == 40_000
+
+
 def test_known_scores_of_a_novel(spark):
     # A word that is 360 of a novel's 32,291 tokens and missing from the only other document.
     rows = [("novel", "buck", 360), ("novel", "other words", 31_931), ("second", "more words", 121_840)]
