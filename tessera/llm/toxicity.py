@@ -11,8 +11,9 @@ from __future__ import annotations
 import math
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.deobfuscate import Restorer, trigram_counts
-from tessera.plans.storage import checkpoint_dir
+from tessera.operators.skew import lookup_join
+from tessera.plans.storage import checkpoint_dir, stored
 from tessera.plans.tables import table
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -30,6 +32,10 @@ BEGINNINGS = (4, 5, 6, 7)
 ORDERS = (1, 0x9E3779B1, 0x85EBCA77)
 # Labelled texts that hold a word before it helps to tell words apart that are written letter by letter.
 USUAL = 5
+# And at least one text in this many, so that the words every task holds don't grow with the number of texts.
+USUAL_TEXTS = 4_000
+# Different groups of toxic parts that the driver may compare.
+FEW = 100_000
 
 
 def parts(word: str) -> list[str]:
@@ -53,10 +59,10 @@ def readings(token: str, restorer: Restorer) -> list[str]:
     return [*found, restored] if restored else found
 
 
-def words_of(text: str | None, restorer: Restorer) -> set[str]:
-    """The distinct words of a text, as written and as restored."""
+def words_of(text: str | None, restorer: Restorer, read: Callable[[str], list[str]]) -> set[str]:
+    """The distinct words of a text, as written and as restored; ``read`` gives the ``readings`` of a token."""
     tokens = (text or "").lower().split()
-    return {w for t in set(tokens) for w in readings(t, restorer)}.union(restorer.spaced_out(tokens))
+    return {w for t in set(tokens) for w in read(t)}.union(restorer.spaced_out(tokens))
 
 
 def copy_key(text: str | None) -> bytes:
@@ -79,39 +85,36 @@ class ToxicityModel:
     words: dict[str, int] = field(default_factory=dict)
 
 
-def train(docs: DataFrame, labelled: DataFrame, most_rows: int = 20_000, mistakes: float = 0.1) -> ToxicityModel:
-    """Learn from ``labelled`` (``text, toxic``) with the language model of all ``docs``.
+def train(docs: DataFrame, labelled: DataFrame, mistakes: float = 0.1) -> ToxicityModel:
+    """Learn from all ``labelled`` rows (``text, toxic``) with the language model of all ``docs``.
 
-    A random sample of about ``most_rows`` labelled rows is used; near copies count as one text. The
-    lexicon keeps what is expected to hold ``mistakes`` words that are there by chance. Rows without a
-    label are ignored; without toxic rows every score is low.
+    Near copies count as one text. The lexicon keeps what is expected to hold ``mistakes`` words that are
+    there by chance. Rows without a label are ignored; without toxic rows every score is low.
     """
     checkpoint_dir(docs.sparkSession)
     counts = trigram_counts(docs)
     known = labelled.filter(F.col("toxic").isNotNull()).select(F.col("text").cast("string"), F.col("toxic").cast("int"))
-    n = known.count()
-    share = min(1.0, most_rows / max(n, 1))
-    chosen = known.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
 
     def features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         restorer = Restorer(counts)
+        read = lru_cache(maxsize=200_000)(partial(readings, restorer=restorer))
         for frame in frames:
             rows = []
             for text, toxic in zip(frame["text"], frame["toxic"]):
-                rows.append((copy_key(text), toxic, sorted(words_of(text, restorer))))
+                rows.append((copy_key(text), toxic, sorted(words_of(text, restorer, read))))
             yield pd.DataFrame(rows, columns=["copy", "toxic", "words"])
 
-    texts = chosen.repartition(max(1, min(n, most_rows) // 500)).mapInPandas(features, "copy binary, toxic int, words array<string>")
-    one_each = texts.groupBy("copy").agg(F.max_by(F.struct("toxic", "words"), F.size("words")).alias("t")).select("t.toxic", "t.words").checkpoint()
+    texts = known.repartition(max(1, known.count() // 500)).mapInPandas(features, "copy binary, toxic int, words array<string>")
+    one_each = stored(texts.groupBy("copy").agg(F.max_by(F.struct("toxic", "words"), F.size("words")).alias("t")).select("t.toxic", "t.words"), "labelled-words")
     totals = one_each.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     n_texts, n_toxic = totals[0], totals[1]
     if not 0 < n_toxic < n_texts:
         return ToxicityModel({}, n_toxic / max(n_texts, 1) * 0.5, counts)
     rate = n_toxic / n_texts
     by_part = one_each.select("toxic", F.explode(parts_of("words")).alias("part")).groupBy("part").agg(F.sum("toxic").alias("a"), F.count("*").alias("n"))
-    usual = F.col("part").endswith("$") & (F.col("n") >= USUAL)
-    by_part = by_part.filter((F.col("a") >= 2) | usual).checkpoint()
-    # From a sample of bounded size.
+    usual = F.col("part").endswith("$") & (F.col("n") >= max(USUAL, n_texts // USUAL_TEXTS))
+    by_part = stored(by_part.filter((F.col("a") >= 2) | usual), "counted-parts")
+    # No more than a text has words, times USUAL_TEXTS.
     words = {r.part[:-1]: r.n for r in by_part.filter(usual).select("part", "n").collect()}
     by_part = by_part.filter(F.col("a") >= 2)
     share_toxic = F.col("a") / F.col("n")
@@ -119,32 +122,50 @@ def train(docs: DataFrame, labelled: DataFrame, most_rows: int = 20_000, mistake
     clean = F.col("n") - F.col("a")
     surprise = F.col("a") * F.log(share_toxic / rate) + F.when(clean > 0, clean * F.log((1 - share_toxic) / (1 - rate))).otherwise(0.0)
     least = math.log(max(by_part.count(), 1) / mistakes)
-    often = by_part.filter((share_toxic >= 0.5) & (surprise >= least)).select("part").checkpoint()
-    inside = one_each.withColumn("t", F.monotonically_increasing_id()).select("t", "toxic", F.explode(parts_of("words")).alias("part")).join(often, "part")
-    # From a sample of bounded size, and only the few parts that stand out.
-    rows = inside.groupBy("t", "toxic").agg(F.collect_list("part").alias("parts")).collect()
-    return ToxicityModel(_lexicon([(r.toxic, r.parts) for r in rows]), rate * 0.1, counts, words)
+    # Ordered by how surely a part is toxic, then the shortest first.
+    place = F.struct((-F.col("a") / (F.col("n") + 2)).alias("unsure"), F.char_length("part").alias("length"), F.col("part").alias("part")).alias("place")
+    often = by_part.filter((share_toxic >= 0.5) & (surprise >= least)).select("part", place)
+    each = one_each.withColumn("t", F.monotonically_increasing_id()).select("t", "toxic", F.explode(parts_of("words")).alias("part"))
+    inside = lookup_join(each, often, "part", "t").groupBy("t", "toxic").agg(F.sort_array(F.collect_list("place")).alias("parts"))
+    return ToxicityModel(lexicon(inside.select("parts", "toxic", F.lit(1).alias("n"))), rate * 0.1, counts, words)
 
 
-def _lexicon(texts: list[tuple[int, list[str]]]) -> dict[str, float]:
+def lexicon(texts: DataFrame, few: int = FEW) -> dict[str, float]:
     """The parts that explain the toxic texts, best first; each must also hold for texts without better ones.
 
     Otherwise ``lose`` would stand in the lexicon because of ``loser``, and clean words begin with it.
+
+    ``texts`` has the columns ``parts`` (``unsure, length, part``, in order), ``toxic`` and ``n``; rows with the same
+    parts are added up. While more than ``few`` are left, a round decides on the parts that come first wherever they
+    stand, as no better part can take texts from them any more.
     """
-    holders: dict[str, list[int]] = {}
-    for i, (_, own) in enumerate(texts):
-        for part in own:
-            holders.setdefault(part, []).append(i)
-    toxic = np.array([t for t, _ in texts], bool)
-    open_texts, lexicon = np.ones(len(texts), bool), {}
-    sure = {p: (toxic[at].sum()) / (len(at) + 2) for p, at in holders.items()}
-    for part in sorted(sure, key=lambda p: (-sure[p], len(p), p)):
-        at = np.array(holders[part])
-        left = at[open_texts[at]]
-        if 2 * toxic[left].sum() > len(left):
-            lexicon[part] = float(sure[part])
-            open_texts[at] = False
-    return lexicon
+    found: dict[str, float] = {}
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return stored(rows.filter(F.size("parts") > 0).groupBy("parts").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")), "toxic-parts")
+
+    left = summed(texts)
+    while left.count() > few:
+        each = left.select("toxic", "n", F.posexplode("parts").alias("at", "place"))
+        first = each.groupBy("place").agg(F.max("at").alias("at"), (2 * F.sum("toxic") > F.sum("n")).alias("holds")).filter("at = 0")
+        first = stored(first.select("place", "holds"), "first-parts")
+        found |= {r.place.part: -r.place.unsure for r in first.filter("holds").collect()}  # entries of the model
+        headed = left.withColumn("place", F.col("parts")[0]).join(first, "place", "left").filter("holds IS NULL OR NOT holds")
+        left = summed(headed.select(F.when(F.col("holds").isNull(), F.col("parts")).otherwise(F.slice("parts", 2, F.size("parts"))).alias("parts"), "toxic", "n"))
+    rows = left.collect()
+    holders: dict[tuple, list[int]] = {}
+    for i, r in enumerate(rows):
+        for place in r.parts:
+            holders.setdefault(tuple(place), []).append(i)
+    toxic, n = np.array([r.toxic for r in rows]), np.array([r.n for r in rows])
+    still_open = np.ones(len(rows), bool)
+    for place in sorted(holders):
+        at = np.array(holders[place])
+        at = at[still_open[at]]
+        if 2 * toxic[at].sum() > n[at].sum():
+            found[place[2]] = -place[0]
+            still_open[at] = False
+    return found
 
 
 def score(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:

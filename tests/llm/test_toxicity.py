@@ -6,7 +6,7 @@ import zlib
 import pytest
 
 from tessera.llm.deobfuscate import Restorer, trigram_counts
-from tessera.llm.toxicity import score, toxicity_scores, train
+from tessera.llm.toxicity import copy_key, lexicon, score, toxicity_scores, train
 from tessera.plans.tables import table
 
 
@@ -71,6 +71,30 @@ def test_a_shared_line_does_not_make_texts_copies(spark, corpus):
     assert score(texts(spark, [(0, "what a dimwit", None, "")]), model).first().score > 0.9
 
 
+def test_all_labelled_texts_count(spark):
+    pick = random.Random(5)
+    lines = ["river " + " ".join("".join(pick.choices("aeioulnrst", k=7)) for _ in range(2)) for _ in range(30_000)]
+    rows = [(i, t + " dimwit" * (i % 10 == 0), int(i % 10 == 0), "") for i, t in enumerate(lines)]
+    model = train(texts(spark, rows), texts(spark, rows))
+    assert model.words["river"] == len({copy_key(t) for _, t, _, _ in rows})
+    assert "dimwit$" in model.lexicon or "dimw" in model.lexicon
+
+
+def test_the_lexicon_is_the_same_in_rounds(spark):
+    pick = random.Random(8)
+    places = [(-pick.random(), 4, f"part{i}") for i in range(40)]
+    rows = [(sorted(pick.sample(places, pick.randint(1, 5))), int(pick.random() < 0.6), 1) for _ in range(500)]
+    groups = spark.createDataFrame(rows, "parts array<struct<unsure: double, length: int, part: string>>, toxic int, n int")
+    open_rows, expected = rows, {}
+    for place in sorted(places):
+        own = [t for p, t, _ in open_rows if place in p]
+        if 2 * sum(own) > len(own):
+            expected[place[2]] = -place[0]
+            open_rows = [r for r in open_rows if place not in r[0]]
+    assert lexicon(groups) == lexicon(groups, few=20) == expected
+    assert 0 < len(expected) < 40
+
+
 def test_without_labels_or_rows(spark, corpus):
     docs = texts(spark, corpus[:20])
     model = train(docs, docs.limit(0))
