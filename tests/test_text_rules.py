@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators import similarity, sketches, text
+from tessera.operators import cosines, similarity, sketches, text
 from tessera.operators.skew import pair_join, spread_join
 from tessera.sources.corpus import corpus_scan, corpus_size, documents
 
@@ -184,3 +184,19 @@ def test_few_pairs_of_documents_are_compared(spark):
     pairs, _ = similarity.candidates(vectors, 5)
     assert pairs.count() <= 200 * 19  # of 200 * 199
     assert similarity.most_similar(spark.createDataFrame(rows, "doc_id string, term string, tfidf double")).count() == 200 * 5
+
+
+def test_blocks_give_the_same_partners_as_one(spark):
+    # Made-up weights; the documents ending in 7 are copies of each other, so that cosines tie.
+    rows = [(f"d{i:02}", f"t{(i if i % 10 < 7 else i % 10) * j % 23}", 1.0 + j % 3) for i in range(60) for j in range(9)]
+    vectors = similarity.unit_vectors(spark.createDataFrame(rows, "doc_id string, term string, tfidf double").distinct())
+    lengths = {r.doc_id: r.n for r in vectors.groupBy("doc_id").agg(F.sum(F.col("w") ** 2).alias("n")).collect()}
+    assert all(abs(n - 1) < 1e-9 for n in lengths.values())
+
+    def best(block):
+        found = {}
+        for r in cosines.best_partners(vectors.select("doc_id", "term", "w", "class"), 3, 12, block).collect():
+            found.setdefault(r.doc_id, set()).add((-r.similarity, r.other_doc_id))
+        return {doc: sorted(partners)[:3] for doc, partners in found.items()}
+
+    assert best(7) == best(1_000)
